@@ -34,6 +34,62 @@ _SPARE_FIELDS = 4
 _NULL_SENTINEL = "\u0000"
 
 
+POSITIONAL_SCHEMA = T.StructType(
+    [T.StructField(f"_c{i}", T.StringType()) for i in range(len(RESTAURANT_COLUMNS) + _SPARE_FIELDS)]
+)
+
+
+def csv_options(multiline: bool = False) -> dict[str, str]:
+    """Options for reading drops positionally as text (header lines included)."""
+    return {
+        "header": "false",
+        "recursiveFileLookup": "true",
+        "pathGlobFilter": "*.csv",
+        "nullValue": _NULL_SENTINEL,
+        "multiLine": str(multiline).lower(),
+        "mode": "PERMISSIVE",
+    }
+
+
+def rows_by_header(raw: DataFrame, base: str) -> DataFrame:
+    """Map positional text fields (``_c0..``, plus ``_file``) to named, typed columns.
+
+    Each file's header row is recognised by its content: it holds only column
+    names and every expected name. Data rows take each value from the position
+    their own file's header gives it. ``source_file`` is ``_file`` relative to ``base``.
+    """
+    width = len(POSITIONAL_SCHEMA.fields)
+    names = [n for n, _ in RESTAURANT_COLUMNS]
+    known = F.array(*[F.lit(n) for n in names])
+    values = F.array(*[F.col(f"_c{i}") for i in range(width)])
+    v = F.col("_v")
+    is_header = F.forall(
+        F.filter(v, lambda x: x.isNotNull()), lambda x: F.array_contains(known, x)
+    ) & F.forall(known, lambda n: F.array_contains(v, n))
+    staged = raw.select("_file", values.alias("_v")).withColumn("_is_header", is_header)
+    # One small row per file: the 1-based position of every column in that file's header.
+    positions = (
+        staged.where("_is_header")
+        .dropDuplicates(["_file"])
+        .select("_file", *[F.array_position("_v", n).cast("int").alias(f"_p_{n}") for n in names])
+    )
+    data = staged.where(~F.col("_is_header")).join(positions, "_file", "inner")
+
+    def by_name(name: str):
+        return F.element_at(F.col("_v"), F.col(f"_p_{name}"))
+
+    typed = [
+        (by_name(n) if t == T.StringType() else F.trim(by_name(n)).try_cast(t)).alias(n)
+        for n, t in RESTAURANT_COLUMNS
+    ]
+    base = base.rstrip("/")
+    local = F.regexp_replace(F.col("_file"), r"^file:(//)?", "")
+    rel = F.when(local.startswith(base + "/"), F.substring(local, len(base) + 2, 1 << 20)).otherwise(
+        F.col("_file")
+    )
+    return data.select(*typed, rel.alias("source_file"))
+
+
 def read_restaurant_drops(
     spark: SparkSession,
     root: str,
@@ -46,53 +102,14 @@ def read_restaurant_drops(
     parent folder of ``root``), e.g. ``restaurant_csv/batch=2023-05-02/part-00000.csv``.
     """
     root = root.rstrip("/")
-    base = (relative_to or root.rsplit("/", 1)[0]).rstrip("/")
-    width = len(RESTAURANT_COLUMNS) + _SPARE_FIELDS
-    positional = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
+    base = relative_to or root.rsplit("/", 1)[0]
     raw = (
-        spark.read.schema(positional)
-        .option("header", "false")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv")
-        .option("nullValue", _NULL_SENTINEL)
-        .option("multiLine", str(multiline).lower())
-        .option("mode", "PERMISSIVE")
+        spark.read.schema(POSITIONAL_SCHEMA)
+        .options(**csv_options(multiline))
         .csv(root)
         .withColumn("_file", F.col("_metadata.file_path"))
     )
-    fields = [F.col(f"_c{i}") for i in range(width)]
-    names = [n for n, _ in RESTAURANT_COLUMNS]
-    known = F.array(*[F.lit(n) for n in names])
-    present = [f for f in fields]
-    # A header row holds only column names, and every expected name at least once.
-    is_header = F.forall(
-        F.filter(F.array(*present), lambda v: v.isNotNull()), lambda v: F.array_contains(known, v)
-    ) & F.forall(known, lambda n: F.array_contains(F.array(*present), n))
-    raw = raw.withColumn("_is_header", is_header)
-    headers = raw.where("_is_header").select(
-        "_file", *[f.alias(f"_h{i}") for i, f in enumerate(fields)]
-    ).dropDuplicates(["_file"])
-    data = raw.where(~F.col("_is_header")).join(headers, "_file", "inner")
-
-    def by_name(name: str):
-        return F.coalesce(
-            *[F.when(F.col(f"_h{i}") == name, F.col(f"_c{i}")) for i in range(width)]
-        )
-
-    typed = [
-        (by_name(n) if t == T.StringType() else F.trim(by_name(n)).try_cast(t)).alias(n)
-        for n, t in RESTAURANT_COLUMNS
-    ]
-    prefix_len = len(base) + 1
-    file_uri_base = F.regexp_replace(F.col("_file"), r"^file:(//)?", "")
-    return data.select(
-        *typed,
-        F.when(
-            file_uri_base.startswith(base + "/"), F.substring(file_uri_base, prefix_len + 1, 1 << 20)
-        )
-        .otherwise(F.col("_file"))
-        .alias("source_file"),
-    )
+    return rows_by_header(raw, base)
 
 
 def with_parsed_coordinates(df: DataFrame, keep_text: bool = False) -> DataFrame:

@@ -63,12 +63,21 @@ def new_run_id() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
-def publish_snapshot(df: DataFrame, target: str, cell: str = "geohash", run_id: str | None = None) -> str:
-    """Write ``df`` as a new snapshot under ``target`` and commit it; returns the run id."""
+def publish_table(df: DataFrame, target: str, partition_by: str | None = None, run_id: str | None = None) -> str:
+    """Write ``df`` as a new snapshot under ``target`` and commit it; returns the run id.
+
+    The data goes to ``target/runs/<run_id>``; only after that write has
+    finished is a commit record added under ``target/commits``. Readers pick
+    the newest committed run, so a write that stops part way is never seen.
+    """
     spark = df.sparkSession
     run_id = run_id or new_run_id()
     target = target.rstrip("/")
-    write_by_cell(df, f"{target}/runs/{run_id}", cell)
+    data = f"{target}/runs/{run_id}"
+    if partition_by:
+        write_by_cell(df, data, partition_by)
+    else:
+        df.write.mode("overwrite").parquet(data)
     commit = spark.createDataFrame(
         [(run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], COMMIT_SCHEMA
     )
@@ -76,6 +85,11 @@ def publish_snapshot(df: DataFrame, target: str, cell: str = "geohash", run_id:
     return run_id
 
 
+def publish_snapshot(df: DataFrame, target: str, cell: str = "geohash", run_id: str | None = None) -> str:
+    """Publish ``df`` partitioned by cell as a new committed snapshot (see :func:`publish_table`)."""
+    return publish_table(df, target, cell, run_id)
+
+
 def latest_commit(spark: SparkSession, target: str) -> str | None:
     """Run id of the newest committed snapshot, or None when nothing is committed."""
     target = target.rstrip("/")
@@ -93,3 +107,11 @@ def read_published(spark: SparkSession, target: str, schema: T.StructType) -> Da
     if run_id is None:
         raise FileNotFoundError(f"no committed snapshot under {target}")
     return read_by_cell(spark, f"{target.rstrip('/')}/runs/{run_id}", schema)
+
+
+def read_published_table(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+    """The newest committed snapshot of an unpartitioned table."""
+    run_id = latest_commit(spark, target)
+    if run_id is None:
+        raise FileNotFoundError(f"no committed snapshot under {target}")
+    return spark.read.schema(schema).parquet(f"{target.rstrip('/')}/runs/{run_id}")
