@@ -225,7 +225,8 @@ def cell_moves(raw: DataFrame) -> DataFrame:
     cells = with_geohash(parsed(raw), "lat", "lng").select(
         "id", "source_file", "geohash", batch_date().alias("batch")
     )
-    order = F.struct("batch", "source_file")
+    # Different rows of one id in the same file are ordered by their cell, so ties resolve the same way every run.
+    order = F.struct("batch", "source_file", F.coalesce("geohash", F.lit("")))
     moves = cells.groupBy("id").agg(
         F.min_by("geohash", order).alias("old_cell"), F.max_by("geohash", order).alias("new_cell")
     )

@@ -22,6 +22,8 @@ def _norm(v):
             return "NaN"
         if math.isinf(v):
             return v
+        if abs(v) < 1e-9:
+            return 0.0
         return float(f"{v:.9g}")
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
