@@ -275,8 +275,8 @@ c AS (
          {_geohash('lat', 'lng')} AS geohash FROM parsed
 ),
 m AS (
-  SELECT id, arg_min(geohash, (batch, source_file, coalesce(geohash, ''))) AS old_cell,
-         arg_max(geohash, (batch, source_file, coalesce(geohash, ''))) AS new_cell
+  SELECT id, arg_min_null(geohash, (batch, source_file, coalesce(geohash, ''))) AS old_cell,
+         arg_max_null(geohash, (batch, source_file, coalesce(geohash, ''))) AS new_cell
   FROM c GROUP BY id
 )
 SELECT * FROM m WHERE old_cell IS DISTINCT FROM new_cell
