@@ -372,3 +372,20 @@ def weather_small_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weather_range(spark: SparkSession, tables_dir: str, first: dt.date, last: dt.date) -> DataFrame:
     """Readings whose folder date lies in [first, last] (table form, no tree)."""
     return W.folder_range(_w(spark, tables_dir), first, last)
+
+
+# --- learned jobs ----------------------------------------------------------
+
+
+def temperature_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoweave.plans.models import temperature_imputation as impute
+
+    return impute(_w(spark, tables_dir))
+
+
+def restaurant_location_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoweave.functions.coordinates import in_world
+    from geoweave.plans.models import location_clusters
+
+    cur = E.current_with_cell(_r(spark, tables_dir), _g(spark, tables_dir)).where(in_world("lat", "lng"))
+    return location_clusters(cur)
