@@ -760,3 +760,80 @@ tree AS (
 SELECT year, month, day, count(*) AS files, sum(size) AS bytes FROM days
 WHERE is_parquet AND year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL GROUP BY 1, 2, 3
 """
+
+
+# --- distance searches and cell grids (brute force; small data only) -------
+
+
+def _geohash_p(lat: str, lng: str, p: int) -> str:
+    total = 5 * p
+    lng_bits, lat_bits = (total + 1) // 2, total // 2
+    w, h = 360.0 / (1 << lng_bits), 180.0 / (1 << lat_bits)
+    x = f"((CAST(floor({lng} / {w!r}) AS BIGINT) + {1 << (lng_bits - 1)}) & {(1 << lng_bits) - 1})"
+    y = f"(CAST(floor({lat} / {h!r}) AS BIGINT) + {1 << (lat_bits - 1)})"
+    bits = []
+    for k in range(total):
+        pos = total - 1 - k
+        src, bit = (x, lng_bits - 1 - k // 2) if k % 2 == 0 else (y, lat_bits - 1 - k // 2)
+        bits.append(f"((({src} >> {bit}) & 1) << {pos})")
+    code = "(" + " | ".join(bits) + ")"
+    chars = " || ".join(
+        f"substr('{ALPHABET}', CAST(({code} >> {5 * (p - 1 - c)}) & 31 AS INTEGER) + 1, 1)" for c in range(p)
+    )
+    return f"(CASE WHEN {lat} >= -90 AND {lat} < 90 AND abs({lng}) <= 180 THEN {chars} END)"
+
+
+_STATIONS = f"""
+fixed AS (SELECT * FROM weather_obs WHERE station IS NOT NULL AND station <> 'MOBILE-0000'),
+pts AS (SELECT station, lat, lng, count(*) AS n FROM fixed WHERE {_geohash('lat', 'lng')} IS NOT NULL GROUP BY ALL),
+stations AS (SELECT station, arg_min(lat, (-n, lat, lng)) AS s_lat, arg_min(lng, (-n, lat, lng)) AS s_lng FROM pts GROUP BY 1)"""
+
+_PLACED = """
+placed AS (SELECT id, lat, lng FROM current WHERE lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180)"""
+
+NEAREST_STATION_SQL = f"""
+WITH {_current(',')}
+{_STATIONS.strip()}, {_PLACED.strip()},
+d AS (SELECT p.id, s.station, {_dist('p.lat', 'p.lng', 's.s_lat', 's.s_lng')} AS distance_km FROM placed p, stations s)
+SELECT id, arg_min(station, (distance_km, station)) AS station, min(distance_km) AS distance_km FROM d GROUP BY id
+"""
+
+STATIONS_WITHIN_RADIUS_SQL = f"""
+WITH {_current(',')}
+{_STATIONS.strip()}, {_PLACED.strip()}
+SELECT * FROM (
+  SELECT p.id, s.station, {_dist('p.lat', 'p.lng', 's.s_lat', 's.s_lng')} AS distance_km FROM placed p, stations s
+) WHERE distance_km <= 10.0
+"""
+
+NEIGHBOR_CELL_WEATHER_SQL = f"""
+WITH {_current(',')}
+{LATEST_READINGS.strip()},
+r AS (
+  SELECT ((CAST(floor(lng / 0.3515625) AS BIGINT) + 512) & 1023) AS x, CAST(floor(lat / 0.17578125) AS BIGINT) + 512 AS y,
+         avg_tmpr_c
+  FROM latest_readings WHERE {_geohash('lat', 'lng')} IS NOT NULL
+),
+c AS (
+  SELECT id, geohash, ((CAST(floor(lng / 0.3515625) AS BIGINT) + 512) & 1023) AS x,
+         CAST(floor(lat / 0.17578125) AS BIGINT) + 512 AS y
+  FROM current
+),
+j AS (
+  SELECT c.id, c.geohash, r.avg_tmpr_c, (r.x = c.x AND r.y = c.y) AS own
+  FROM c JOIN r ON abs(r.y - c.y) <= 1 AND (((r.x - c.x) % 1024 + 1024) % 1024 IN (0, 1, 1023))
+)
+SELECT c.id, c.geohash, count(*) FILTER (WHERE j.own) AS own_readings,
+       count(*) FILTER (WHERE NOT j.own) AS neighbor_readings, avg(j.avg_tmpr_c) AS avg_tmpr_c
+FROM c LEFT JOIN j USING (id, geohash) GROUP BY 1, 2
+"""
+
+ADAPTIVE_CELL_SPLIT_SQL = f"""
+WITH {_current(',')}
+g AS (SELECT {_geohash_p('lat', 'lng', 8)} AS g8 FROM current),
+p AS (SELECT unnest([4, 5, 6, 7, 8]) AS precision, g8 FROM g),
+counts AS (SELECT precision, substr(g8, 1, precision) AS cell, count(*) AS restaurants FROM p GROUP BY 1, 2)
+SELECT c.cell, CAST(c.precision AS INTEGER) AS precision, c.restaurants
+FROM counts c LEFT JOIN counts par ON par.precision = c.precision - 1 AND par.cell = substr(c.cell, 1, c.precision - 1)
+WHERE (c.restaurants <= 50 OR c.precision = 8) AND (c.precision = 4 OR par.restaurants > 50)
+"""
