@@ -65,14 +65,24 @@ def resolve_addresses(log: DataFrame) -> DataFrame:
 
 
 def attach_geocoded(
-    rows: DataFrame, resolved: DataFrame, address: str = "address", lat: str = "lat", lng: str = "lng"
+    rows: DataFrame,
+    resolved: DataFrame,
+    address: str = "address",
+    lat: str = "lat",
+    lng: str = "lng",
+    verify_unique: bool = False,
 ) -> DataFrame:
     """Add ``geocoded``: null when both coordinates are present, else [lat, lng] of the
     resolved address, or [null, null] when the address is empty or unresolved.
 
     Rows with both coordinates skip the lookup entirely; only the rows that
     need an answer are joined to the one-row-per-address table, by exact text.
+    A table from :func:`resolve_addresses` is unique by construction; pass
+    ``verify_unique`` for a table from elsewhere, since a repeated address would
+    multiply rows.
     """
+    if verify_unique:
+        check_unique_addresses(resolved)
     answers = resolved.where(F.col("status") == "ok").select(
         F.col("address").alias("__addr"),
         F.array(F.col("lat").cast("double"), F.col("lng").cast("double")).alias("__pair"),

@@ -50,6 +50,9 @@ def pairs_within(
     return joined.withColumn(distance_col, dist).where(F.col(distance_col) <= radius_km)
 
 
+EARTH_AREA_KM2 = 510_065_622.0
+
+
 def nearest(
     left: DataFrame,
     right: DataFrame,
@@ -57,7 +60,7 @@ def nearest(
     right_key: str,
     left_cols: tuple[str, str] = ("lat", "lng"),
     right_cols: tuple[str, str] = ("lat", "lng"),
-    first_radius_km: float = 25.0,
+    first_radius_km: float | None = None,
     growth: float = 4.0,
 ) -> DataFrame:
     """For each left row, the right row at the smallest great-circle distance.
@@ -65,14 +68,19 @@ def nearest(
     Searches radius ``r`` first; a left row with any partner within ``r`` is
     settled, because its nearest partner must lie within ``r`` too. The rest
     try a radius ``growth`` times larger, up to half the Earth's circumference,
-    which reaches every point. Each round is checkpointed (the session's
-    checkpoint folder must be set) and the search stops once no row is left. Ties go to the smallest ``right_key``. Left rows
-    are returned with ``right_key`` and ``distance_km``; a left row finds no
+    which reaches every point. By default the first radius is twice the mean
+    spacing of the right points, so most rows settle in the first round with a
+    handful of candidates. Inputs and each round's leftovers are checkpointed
+    (the session's checkpoint folder must be set), and the search stops once
+    no row is left. Ties go to the smallest ``right_key``. A left row finds no
     partner only when ``right`` is empty.
     """
     max_km = EARTH_RADIUS_KM * 3.141592653589793
-    stations = right.select(right_key, *right_cols)
-    pending = left.select(left_key, *left_cols)
+    stations = right.select(right_key, *right_cols).checkpoint()
+    pending = left.select(left_key, *left_cols).checkpoint()
+    if first_radius_km is None:
+        n = max(stations.count(), 1)
+        first_radius_km = 2.0 * (EARTH_AREA_KM2 / n) ** 0.5
     results = []
     radius = first_radius_km
     while True:

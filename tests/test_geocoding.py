@@ -123,3 +123,14 @@ def test_one_request_per_distinct_address(spark):
     for r in log:
         per.setdefault(r["address"], []).append(r["attempt"])
     assert per == {"A": [1], "B": [1, 2]}
+
+
+def test_repeated_address_in_lookup_table_is_rejected(spark):
+    import pytest
+
+    resolved = spark.createDataFrame(
+        [("X, US", "ok", 1.0, 2.0), ("X, US", "ok", 3.0, 4.0)], "address string, status string, lat double, lng double"
+    )
+    rows = spark.createDataFrame([(1, None, None, "X, US")], "id int, lat double, lng double, address string")
+    with pytest.raises(ValueError, match="X, US"):
+        attach_geocoded(rows, resolved, verify_unique=True)
