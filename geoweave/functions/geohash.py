@@ -177,7 +177,10 @@ def geohash_sql(lat: str, lng: str, precision: int = 4) -> str:
     la, ln = _sql_name(lat), _sql_name(lng)
     code = interleave_sql(grid_x_sql(ln, precision), grid_y_sql(la, precision), precision)
     text = f"translate(lpad(conv(CAST({code} AS STRING), 10, 32), {precision}, '0'), '{_CONV_DIGITS}', '{GEOHASH_ALPHABET}')"
-    return f"CASE WHEN {la} >= -90D AND {la} < 90D AND abs({ln}) <= 180D THEN {text} END"
+    # The coalesce never applies to a valid point; it marks the text as non-null, so a
+    # not-null test on the cell (which joins on it infer) reduces to the range test
+    # instead of computing the geohash a second time.
+    return f"CASE WHEN {la} >= -90D AND {la} < 90D AND abs({ln}) <= 180D THEN coalesce({text}, '') END"
 
 
 def geohash(lat: str, lng: str, precision: int = 4) -> Column:
