@@ -106,19 +106,18 @@ def nearest(
     return out
 
 
-def connected_components(
-    nodes: DataFrame, edges: DataFrame, node: str = "node", max_rounds: int = 64
-) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node") -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
     ``edges`` has columns ``src`` and ``dst`` (either direction suffices).
     Labels are propagated as the minimum over neighbours until nothing
-    changes; every few rounds the labels are checkpointed to cut the lineage
-    (the session's checkpoint folder must be set).
+    changes, however many rounds that takes; every few rounds the labels are
+    checkpointed to cut the lineage (the session's checkpoint folder must be set).
     """
     und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     labels = nodes.select(F.col(node).alias("id"), F.col(node).alias("label"))
-    for round_no in range(max_rounds):
+    round_no = 0
+    while True:
         incoming = und.join(labels.withColumnRenamed("id", "src"), "src").select(
             F.col("dst").alias("id"), F.col("label").alias("cand")
         )
@@ -132,6 +131,7 @@ def connected_components(
             F.col("label") != F.col("old")
         ).limit(1).count()
         labels = new
+        round_no += 1
         if changed == 0:
             break
     return labels.withColumnRenamed("id", node)

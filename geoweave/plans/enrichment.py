@@ -66,6 +66,7 @@ ENRICHED_COLUMNS = [f.name for f in ENRICHED_SCHEMA.fields]
 
 CROWDED_CELL = 20
 STATION_RADIUS_KM = 10.0
+TOP_K_BUCKETS = 64
 
 
 # ---------------------------------------------------------------------------
@@ -334,9 +335,14 @@ def hottest_cells_per_day(raw: DataFrame, obs: DataFrame, geocoder_log: DataFram
     """Per date, the k hottest cells holding current restaurants."""
     cells = F.broadcast(distinct_cells(current_with_cell(raw, geocoder_log)))
     days = W.cell_daily_weather(obs).where(F.col("avg_tmpr_c").isNotNull()).join(cells, "geohash", "left_semi")
-    w = Window.partitionBy("wthr_date").orderBy(F.col("avg_tmpr_c").desc(), F.col("geohash").asc())
+    order = [F.col("avg_tmpr_c").desc(), F.col("geohash").asc()]
+    # Two stages: the k best of each (date, hash bucket) first, so no task ranks a whole date.
+    bucket = F.pmod(F.xxhash64("geohash"), F.lit(TOP_K_BUCKETS))
+    local = Window.partitionBy("wthr_date", bucket).orderBy(*order)
+    pre = days.withColumn("__r", F.row_number().over(local)).where(F.col("__r") <= k).drop("__r")
+    w = Window.partitionBy("wthr_date").orderBy(*order)
     return (
-        days.withColumn("rank", F.row_number().over(w).cast("int"))
+        pre.withColumn("rank", F.row_number().over(w).cast("int"))
         .where(F.col("rank") <= k)
         .select("wthr_date", "rank", "geohash", "avg_tmpr_c")
     )
@@ -452,10 +458,9 @@ def hot_zone_components(raw: DataFrame, geocoder_log: DataFrame, threshold: int
     ).select(F.col("geohash").alias("src"), F.col("ncell").alias("dst"))
     labels = connected_components(crowded.select(F.col("geohash").alias("node")), edges, "node")
     zones = labels.join(per.select(F.col("geohash").alias("node"), "restaurants"), "node")
-    zw = Window.partitionBy("label")
-    return zones.select(
-        F.col("node").alias("geohash"),
-        F.col("label").alias("zone"),
-        F.count(F.lit(1)).over(zw).alias("zone_cells"),
-        F.sum("restaurants").over(zw).alias("zone_restaurants"),
+    totals = zones.groupBy("label").agg(
+        F.count(F.lit(1)).alias("zone_cells"), F.sum("restaurants").alias("zone_restaurants")
+    )
+    return zones.join(totals, "label").select(
+        F.col("node").alias("geohash"), F.col("label").alias("zone"), "zone_cells", "zone_restaurants"
     )
