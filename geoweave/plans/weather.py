@@ -104,6 +104,18 @@ def latest_readings(obs: DataFrame) -> DataFrame:
     )
 
 
+def merge_readings(table: DataFrame | None, new: DataFrame) -> DataFrame:
+    """Upsert readings into a table keyed by (station, wthr_date, lat, lng).
+
+    The winner of a key is the latest load over the union, so merging the same
+    readings again changes nothing.
+    """
+    rows = new.select(*READING_COLUMNS)
+    if table is not None:
+        rows = table.select(*READING_COLUMNS).unionByName(rows)
+    return latest_readings(rows)
+
+
 def late_rows(obs: DataFrame) -> DataFrame:
     """Per folder day: rows, rows landing two or more days late, and the longest delay."""
     midnight = F.make_timestamp(

@@ -142,13 +142,12 @@ def ingest_restaurants(df: DataFrame) -> DataFrame:
     return with_parsed_coordinates(df)
 
 
-def write_unparsable(df: DataFrame, quarantine_path: str) -> DataFrame:
-    """Write rows whose coordinate text cannot be read, with that original text.
+def write_unparsable(df: DataFrame, quarantine: str) -> str:
+    """Publish rows whose coordinate text cannot be read, with that original text,
+    as a new snapshot of the quarantine table ``quarantine``; returns its run id."""
+    from geoweave.sources.sinks import publish_table
 
-    Returns the rows written (lazily re-readable from ``quarantine_path``).
-    """
     rows = with_parsed_coordinates(df, keep_text=True).where(
         F.col("coord_status") == "unparsable"
     )
-    rows.write.mode("overwrite").parquet(quarantine_path)
-    return rows
+    return publish_table(rows, quarantine)

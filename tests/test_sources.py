@@ -43,7 +43,9 @@ def test_csv_columns_match_by_header_name(spark, workdir):
     assert parsed[4]["coord_status"] == "unparsable"
     q = os.path.join(workdir, "quarantine")
     write_unparsable(read_restaurant_drops(spark, root), q)
-    bad = spark.read.parquet(q).collect()
+    from geoweave.sources.sinks import latest_commit
+
+    bad = spark.read.parquet(os.path.join(q, "runs", latest_commit(spark, q))).collect()
     assert [(r["id"], r["lat_text"], r["lng_text"]) for r in bad] == [(4, "1,5", "abc")]
 
 
