@@ -187,6 +187,28 @@ def restaurant_hot_days(raw: DataFrame, obs: DataFrame, geocoder_log: DataFrame)
     )
 
 
+def restaurant_rain_days(raw: DataFrame, obs: DataFrame, geocoder_log: DataFrame) -> DataFrame:
+    """Per current restaurant with a cell: days its cell recorded rain, and the rain total.
+
+    A day counts as wet when the cell's summed precipitation that day is above
+    zero; days without any precipitation value are not counted as dry or wet.
+    """
+    cur = current_with_cell(raw, geocoder_log).select("id", "geohash")
+    days = W.cell_daily_weather(obs).where(F.col("total_precip_mm").isNotNull())
+    per_cell = days.groupBy("geohash").agg(
+        F.count(F.lit(1)).alias("days_with_precip"),
+        F.count_if(F.col("total_precip_mm") > 0).alias("wet_days"),
+        F.sum("total_precip_mm").alias("precip_mm"),
+    )
+    return cur.join(per_cell, "geohash", "left").select(
+        "id",
+        "geohash",
+        F.coalesce("days_with_precip", F.lit(0)).cast("bigint").alias("days_with_precip"),
+        F.coalesce("wet_days", F.lit(0)).cast("bigint").alias("wet_days"),
+        F.coalesce("precip_mm", F.lit(0.0)).alias("precip_mm"),
+    )
+
+
 def restaurant_monthly_weather(raw: DataFrame, obs: DataFrame, geocoder_log: DataFrame) -> DataFrame:
     """Per current restaurant and month: days, mean daily temperature, hottest daily max."""
     daily = restaurant_daily_temperature(raw, obs, geocoder_log)

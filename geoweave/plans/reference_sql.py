@@ -837,3 +837,15 @@ SELECT c.cell, CAST(c.precision AS INTEGER) AS precision, c.restaurants
 FROM counts c LEFT JOIN counts par ON par.precision = c.precision - 1 AND par.cell = substr(c.cell, 1, c.precision - 1)
 WHERE (c.restaurants <= 50 OR c.precision = 8) AND (c.precision = 4 OR par.restaurants > 50)
 """
+
+
+RESTAURANT_RAIN_DAYS_SQL = f"""
+WITH {_current(',')}
+{LATEST_READINGS.strip()}, {CELL_DAILY.strip()},
+per AS (SELECT geohash, count(*) AS days_with_precip, count(*) FILTER (WHERE total_precip_mm > 0) AS wet_days,
+               sum(total_precip_mm) AS precip_mm
+        FROM cell_daily WHERE total_precip_mm IS NOT NULL GROUP BY 1)
+SELECT c.id, c.geohash, coalesce(days_with_precip, 0) AS days_with_precip, coalesce(wet_days, 0) AS wet_days,
+       coalesce(precip_mm, 0.0) AS precip_mm
+FROM current c LEFT JOIN per USING (geohash)
+"""

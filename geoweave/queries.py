@@ -255,6 +255,10 @@ def restaurant_hot_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.restaurant_hot_days(_r(spark, tables_dir), _w(spark, tables_dir), _g(spark, tables_dir))
 
 
+def restaurant_rain_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.restaurant_rain_days(_r(spark, tables_dir), _w(spark, tables_dir), _g(spark, tables_dir))
+
+
 def restaurant_monthly_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.restaurant_monthly_weather(_r(spark, tables_dir), _w(spark, tables_dir), _g(spark, tables_dir))
 
