@@ -122,8 +122,6 @@ LOOKUP_LOG_SCHEMA = T.StructType(
     ]
 )
 
-DEFAULT_ENDPOINT = "https://api.opencagedata.com/geocode/v1/json"
-
 # Replies worth another attempt: no reply, rate limiting, server errors, non-JSON bodies.
 RETRY_HTTP = frozenset({429, 500, 502, 503, 504})
 
@@ -131,10 +129,12 @@ RETRY_HTTP = frozenset({429, 500, 502, 503, 504})
 class HttpTransport:
     """Forward-geocoding GET request; returns (http_status or None, body or None).
 
-    The key is sent as a query parameter and never logged or returned.
+    ``endpoint`` is the service's JSON forward-geocoding URL; the request sends
+    ``q``, ``key``, ``limit=1``, ``no_annotations=1`` and ``no_record=1``. The key
+    is sent as a query parameter and never logged or returned.
     """
 
-    def __init__(self, api_key: str, endpoint: str = DEFAULT_ENDPOINT, timeout_s: float = 10.0):
+    def __init__(self, api_key: str, endpoint: str, timeout_s: float = 10.0):
         self.api_key = api_key
         self.endpoint = endpoint
         self.timeout_s = timeout_s

@@ -18,6 +18,7 @@ def _write(path, text):
 
 
 def test_csv_columns_match_by_header_name(spark, workdir):
+    # Made-up drops for the test, including junk coordinate text.
     root = os.path.join(workdir, "restaurant_csv")
     _write(
         os.path.join(root, "batch=2023-05-02", "part-00000.csv"),
