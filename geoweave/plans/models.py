@@ -51,7 +51,7 @@ def _prepared(obs: DataFrame) -> DataFrame:
                 F.col("station").isNotNull() & (F.col("station") != MOBILE_STATION), F.col("station")
             ),
         }
-    ).where(F.col("geohash").isNotNull() & F.col("d").isNotNull())
+    ).where(F.col("geohash").isNotNull() & F.col("wthr_date").isNotNull())
 
 
 def _local_and_overall(train: DataFrame, targets: DataFrame, key: str, name: str) -> DataFrame:
