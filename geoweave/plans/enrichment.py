@@ -22,6 +22,7 @@ from geoweave.functions.geohash import (
     with_grid_xy,
 )
 from geoweave.operators.cell_join import (
+    bounded_cells,
     cell_inner_join,
     cell_left_join,
     distinct_cells,
@@ -313,7 +314,7 @@ def top_cells_by_fanout(raw: DataFrame, obs: DataFrame, geocoder_log: DataFrame,
 def unmatched_restaurants(raw: DataFrame, obs: DataFrame, geocoder_log: DataFrame) -> DataFrame:
     """Restaurant rows that get no weather, with the reason."""
     prep = prepare_restaurants(raw, geocoder_log)
-    cells = F.broadcast(distinct_cells(W.prepare_observations(obs)))
+    cells = bounded_cells(W.prepare_observations(obs))
     no_match = prep.join(cells, "geohash", "left_anti")
     return no_match.select(
         "id",
@@ -326,7 +327,7 @@ def unmatched_restaurants(raw: DataFrame, obs: DataFrame, geocoder_log: DataFram
 
 def weather_cells_without_restaurants(raw: DataFrame, obs: DataFrame, geocoder_log: DataFrame) -> DataFrame:
     """Cells with readings but no restaurant row: their readings and stations."""
-    rest_cells = F.broadcast(distinct_cells(prepare_restaurants(raw, geocoder_log)))
+    rest_cells = bounded_cells(prepare_restaurants(raw, geocoder_log))
     prep = W.prepare_observations(obs).where(F.col("geohash").isNotNull())
     return (
         prep.join(rest_cells, "geohash", "left_anti")
@@ -340,7 +341,7 @@ def enrichment_coverage_by_country(raw: DataFrame, obs: DataFrame, geocoder_log:
     from geoweave.functions.text import country_key
 
     cur = current_restaurants(raw, geocoder_log)
-    cells = F.broadcast(distinct_cells(W.prepare_observations(obs)).withColumn("__w", F.lit(True)))
+    cells = bounded_cells(W.prepare_observations(obs)).withColumn("__w", F.lit(True))
     flagged = cur.join(cells, "geohash", "left")
     return (
         flagged.groupBy(country_key("country").alias("country_key"))
@@ -355,7 +356,7 @@ def enrichment_coverage_by_country(raw: DataFrame, obs: DataFrame, geocoder_log:
 
 def hottest_cells_per_day(raw: DataFrame, obs: DataFrame, geocoder_log: DataFrame, k: int = 10) -> DataFrame:
     """Per date, the k hottest cells holding current restaurants."""
-    cells = F.broadcast(distinct_cells(current_with_cell(raw, geocoder_log)))
+    cells = bounded_cells(current_with_cell(raw, geocoder_log))
     days = W.cell_daily_weather(obs).where(F.col("avg_tmpr_c").isNotNull()).join(cells, "geohash", "left_semi")
     order = [F.col("avg_tmpr_c").desc(), F.col("geohash").asc()]
     # Two stages: the k best of each (date, hash bucket) first, so no task ranks a whole date.

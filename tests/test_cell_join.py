@@ -39,3 +39,23 @@ def test_row_count_law_on_tables(spark, sf0001):
     rows = Q.enrichment_rows(spark, sf0001).count()
     fan = Q.join_fanout_by_cell(spark, sf0001).agg(F.sum("output_rows")).first()[0]
     assert rows == fan
+
+
+def test_broadcast_hint_only_for_bounded_cells(spark):
+    from geoweave.operators.cell_join import bounded_cells
+
+    df = spark.createDataFrame([("aaaa",), ("aaab",), (None,)], "geohash string")
+    coarse = bounded_cells(df, "geohash", precision=4)._jdf.queryExecution().analyzed().toString()
+    fine = bounded_cells(df, "geohash", precision=8)._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" in coarse.lower()
+    assert "broadcast" not in fine.lower()
+    assert sorted(r[0] for r in bounded_cells(df, "geohash", precision=8).collect()) == ["aaaa", "aaab"]
+
+
+def test_fine_cells_give_the_same_rows(spark):
+    left = spark.createDataFrame([(1, "aaaaaaaa"), (2, "aaaaaaab"), (3, None)], "id int, geohash string")
+    right = spark.createDataFrame([("aaaaaaaa", 1.0), ("aaaaaaaa", 2.0), ("bbbbbbbb", 3.0)], "geohash string, t double")
+    coarse = sorted(tuple(r) for r in cell_left_join(left, right, precision=4).collect())
+    fine = sorted(tuple(r) for r in cell_left_join(left, right, precision=8).collect())
+    assert coarse == fine
+    assert len(fine) == 4

@@ -33,3 +33,21 @@ def test_weather_filter_does_not_recompute_the_cell(spark, sf0001):
     plan = _plan(Q.restaurant_weather_cell_join(spark, sf0001))
     scan_filters = [line for line in plan.split("\n") if "Filter" in line and "weather_obs" not in line]
     assert not any("translate(" in line and "isnotnull(translate" in line for line in scan_filters)
+
+
+def test_bounded_cell_sides_broadcast_without_size_estimates(spark, sf0001):
+    # With size-based broadcasting off, only the explicit bound on precision-4 cells can broadcast.
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        for query in (Q.enrichment_coverage_by_country, Q.unmatched_restaurants, Q.weather_cells_without_restaurants):
+            plan = _plan(query(spark, sf0001))
+            assert "BroadcastHashJoin" in plan, query.__name__
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
