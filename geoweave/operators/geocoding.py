@@ -234,14 +234,33 @@ def attempt_stats(log: DataFrame) -> DataFrame:
 
     A run is an attempt-1 row plus the following attempt-2/3 rows of the same
     address up to its next attempt-1 row, in (requested_at, request_id) order.
+
+    The run number of a row is a running count of attempt-1 rows. It is
+    computed as a two-level prefix sum so that no task sorts the whole log of
+    one address: running counts within each hour slice of an address, plus
+    the attempt-1 total of that address's earlier slices.
     """
     from pyspark.sql import Window
 
     judged = judged_replies(log).select("address", "request_id", "requested_at", "attempt", "status")
-    w = Window.partitionBy("address").orderBy("requested_at", "request_id").rowsBetween(
+    # Rows without a time sort first, as they do in (requested_at, request_id) order.
+    hour = F.coalesce(F.floor(F.unix_micros("requested_at") / F.lit(3_600_000_000)), F.lit(-(1 << 62)))
+    sliced = judged.withColumns({"__s": hour, "__first": F.when(F.col("attempt") == 1, 1).otherwise(0)})
+    within = Window.partitionBy("address", "__s").orderBy("requested_at", "request_id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    runs = judged.withColumn("run", F.sum(F.when(F.col("attempt") == 1, 1).otherwise(0)).over(w))
+    earlier = Window.partitionBy("address").orderBy("__s").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        sliced.groupBy("address", "__s")
+        .agg(F.sum("__first").alias("__t"))
+        .withColumn("__off", F.coalesce(F.sum("__t").over(earlier), F.lit(0)))
+        .drop("__t")
+    )
+    runs = (
+        sliced.withColumn("__local", F.sum("__first").over(within))
+        .join(offsets, ["address", "__s"])
+        .withColumn("run", F.col("__off") + F.col("__local"))
+    )
     per_run = (
         runs.where(F.col("run") > 0)
         .groupBy("address", "run")

@@ -134,3 +134,54 @@ def test_repeated_address_in_lookup_table_is_rejected(spark):
     rows = spark.createDataFrame([(1, None, None, "X, US")], "id int, lat double, lng double, address string")
     with pytest.raises(ValueError, match="X, US"):
         attach_geocoded(rows, resolved, verify_unique=True)
+
+
+def _runs_by_hand(rows):
+    """Brute force: walk each address's log in order, starting a run at every attempt-1 row."""
+    out = {}
+    order = sorted(rows, key=lambda r: (r[1], r[3] is not None, r[3] or T0, r[0]))
+    runs = {}
+    for rid, addr, attempt, _, code, body in order:
+        st = out.setdefault(addr, {"requests": 0})
+        st["requests"] += 1
+        if attempt == 1:
+            runs.setdefault(addr, []).append([])
+        if runs.get(addr):
+            runs[addr][-1].append((attempt, code == 200 and body is not None and '"confidence": 9' in body))
+    for addr, st in out.items():
+        rs = runs.get(addr, [])
+        st["runs"] = len(rs)
+        st["runs_ok"] = sum(any(ok for _, ok in r) for r in rs)
+        st["runs_exhausted"] = sum(len(r) == 3 and not any(ok for _, ok in r) for r in rs)
+    return out
+
+
+def test_attempt_stats_runs_cross_hour_slices(spark):
+    from geoweave.operators.geocoding import attempt_stats
+
+    hit = reply(9, 1.0, 2.0)
+    h = dt.timedelta(hours=1)
+    m = dt.timedelta(minutes=1)
+    rows = [
+        # A run that starts at 08:59 and retries after the hour changes.
+        (1, "a", 1, T0 + 59 * m, 500, None),
+        (2, "a", 2, T0 + h, 500, None),
+        (3, "a", 3, T0 + h + m, 200, hit),
+        # Three failed attempts spread over three hours: exhausted.
+        (4, "a", 1, T0 + 3 * h, 500, None),
+        (5, "a", 2, T0 + 4 * h, 500, None),
+        (6, "a", 3, T0 + 5 * h, 500, None),
+        # Retries without a first attempt before them belong to no run.
+        (7, "b", 2, T0, 500, None),
+        (8, "b", 1, T0 + 2 * h, 200, hit),
+        # A row without a time sorts before every timed row of its address.
+        (9, "c", 1, None, 500, None),
+        (10, "c", 2, T0 + 10 * h, 200, hit),
+        (11, "c", 1, T0 + 10 * h, 200, hit),
+    ]
+    got = {
+        r["address"]: {k: r[k] for k in ("requests", "runs", "runs_ok", "runs_exhausted")}
+        for r in attempt_stats(spark.createDataFrame(rows, LOG_SCHEMA)).collect()
+    }
+    assert got == _runs_by_hand(rows)
+    assert got["a"] == {"requests": 6, "runs": 2, "runs_ok": 1, "runs_exhausted": 1}
