@@ -121,6 +121,46 @@ def rows_per_cell(df: DataFrame) -> DataFrame:
     return df.groupBy("geohash").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def audit_enrichment(
+    spark: SparkSession,
+    restaurant_drops: str,
+    weather_root: str,
+    geocoder_log: DataFrame,
+    target: str,
+) -> DataFrame:
+    """Per cell: rows the latest committed run published against rows its inputs predict.
+
+    The prediction is the fan-out of the same inputs the job reads (restaurant
+    rows times readings in the cell, or the restaurant rows alone where the
+    cell has no reading). Restaurants without a cell are compared as the null
+    cell. ``status`` is ``ok`` when the counts agree, otherwise
+    ``missing_rows`` or ``extra_rows``, so a run that lost or repeated part of
+    its output shows which cells to look at. Both sides are grouped counts, so
+    the comparison never moves the published rows themselves.
+    """
+    raw = read_restaurant_drops(spark, restaurant_drops)
+    obs = read_weather_tree(spark, weather_root)
+    predicted = join_fanout_by_cell(raw, obs, geocoder_log).select(
+        F.col("geohash").alias("__p"), F.col("output_rows").alias("predicted_rows")
+    )
+    written = rows_per_cell(read_enriched(spark, target)).select(
+        F.col("geohash").alias("__w"), F.col("rows").alias("written_rows")
+    )
+    both = predicted.join(written, predicted["__p"].eqNullSafe(written["__w"]), "full_outer")
+    diff = F.col("written_rows") - F.col("predicted_rows")
+    return both.select(
+        F.coalesce("__p", "__w").alias("geohash"),
+        F.coalesce("predicted_rows", F.lit(0)).cast("bigint").alias("predicted_rows"),
+        F.coalesce("written_rows", F.lit(0)).cast("bigint").alias("written_rows"),
+    ).select(
+        "geohash",
+        "predicted_rows",
+        "written_rows",
+        diff.alias("difference"),
+        F.when(diff == 0, F.lit("ok")).when(diff < 0, F.lit("missing_rows")).otherwise(F.lit("extra_rows")).alias("status"),
+    )
+
+
 def incremental_rows(raw: DataFrame, obs: DataFrame, geocoder_log: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """Matched rows for readings that landed after ``cutoff`` (inner join on the cell)."""
     new_obs = W.prepare_observations(obs.where(F.col("loaded_at") > F.lit(cutoff)))
