@@ -433,7 +433,8 @@ def neighbor_cell_weather(raw: DataFrame, obs: DataFrame, geocoder_log: DataFram
     grid = with_grid_xy(cur, "lat", "lng", "gx", "gy")
     around = explode_neighbors(grid, "gx", "gy", "nx", "ny")
     around = with_geohash_from_xy(around, "nx", "ny", "ncell")
-    joined = around.join(per_cell, "ncell", "left")
+    # One row per precision-4 cell, so at most 2**20 rows: broadcast, and the restaurants never shuffle.
+    joined = around.join(F.broadcast(per_cell), "ncell", "left")
     agg = joined.groupBy("id", "geohash").agg(
         F.sum(F.when(F.col("is_self"), F.col("n"))).alias("own"),
         F.sum(F.when(~F.col("is_self"), F.col("n"))).alias("nb"),
