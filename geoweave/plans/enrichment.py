@@ -398,7 +398,14 @@ def hottest_cells_per_day(raw: DataFrame, obs: DataFrame, geocoder_log: DataFram
     """Per date, the k hottest cells holding current restaurants."""
     cells = bounded_cells(current_with_cell(raw, geocoder_log))
     days = W.cell_daily_weather(obs).where(F.col("avg_tmpr_c").isNotNull()).join(cells, "geohash", "left_semi")
-    order = [F.col("avg_tmpr_c").desc(), F.col("geohash").asc()]
+    return rank_hottest(days, k)
+
+
+def rank_hottest(days: DataFrame, k: int) -> DataFrame:
+    """Rank 1..k per wthr_date by avg_tmpr_c descending, then geohash ascending."""
+    # Means of equal readings can differ in the last bits with summation order; rounding to
+    # nine decimals keeps such ties equal, so the cell name decides them.
+    order = [F.round("avg_tmpr_c", 9).desc(), F.col("geohash").asc()]
     # Two stages: the k best of each (date, hash bucket) first, so no task ranks a whole date.
     bucket = F.pmod(F.xxhash64("geohash"), F.lit(TOP_K_BUCKETS))
     local = Window.partitionBy("wthr_date", bucket).orderBy(*order)

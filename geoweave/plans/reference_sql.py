@@ -614,7 +614,7 @@ HOTTEST_RESTAURANT_CELLS_PER_DAY_SQL = f"""
 WITH {_current(',')}
 {LATEST_READINGS.strip()}, {CELL_DAILY.strip()},
 cand AS (SELECT * FROM cell_daily WHERE avg_tmpr_c IS NOT NULL AND geohash IN (SELECT geohash FROM current)),
-r AS (SELECT wthr_date, CAST(row_number() OVER (PARTITION BY wthr_date ORDER BY avg_tmpr_c DESC, geohash) AS INTEGER) AS rank,
+r AS (SELECT wthr_date, CAST(row_number() OVER (PARTITION BY wthr_date ORDER BY round(avg_tmpr_c, 9) DESC, geohash) AS INTEGER) AS rank,
              geohash, avg_tmpr_c FROM cand)
 SELECT * FROM r WHERE rank <= 10
 """

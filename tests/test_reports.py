@@ -63,3 +63,26 @@ def test_approximations_within_bounds(spark, data_root):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vs) if v == got]
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_hottest_ranking_treats_last_bit_differences_as_ties(spark):
+    from geoweave.plans.enrichment import rank_hottest
+
+    # Made-up cell-day means: two cells whose means differ only in the last bit, as two
+    # summation orders of the same readings can give, and one clearly hotter cell.
+    tied = 17.3
+    days = spark.createDataFrame(
+        [
+            ("2023-07-26", "gbqt", math.nextafter(tied, math.inf)),
+            ("2023-07-26", "gbjm", tied),
+            ("2023-07-26", "u000", 20.0),
+            ("2023-07-27", "gbqt", 1.0),
+        ],
+        "wthr_date string, geohash string, avg_tmpr_c double",
+    )
+    rows = [tuple(r) for r in rank_hottest(days, 2).orderBy("wthr_date", "rank").collect()]
+    assert [(d, r, g) for d, r, g, _ in rows] == [
+        ("2023-07-26", 1, "u000"),
+        ("2023-07-26", 2, "gbjm"),
+        ("2023-07-27", 1, "gbqt"),
+    ]
