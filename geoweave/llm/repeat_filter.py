@@ -40,6 +40,17 @@ def _set(bits: np.ndarray, at: np.ndarray) -> None:
     np.bitwise_or.at(bits, at >> 3, np.left_shift(1, at & 7).astype(np.uint8))
 
 
+def _packed(at: np.ndarray) -> bytes:
+    """Sorted bit numbers of a segment in two bytes each, behind the count of each 2**16 of them."""
+    return np.bincount(at >> 16, minlength=_SEGMENT >> 16).astype(np.uint32).tobytes() + at.astype(np.uint16).tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    blocks = _SEGMENT >> 16
+    counts = np.frombuffer(data, np.uint32, blocks)
+    return np.repeat(np.arange(blocks, dtype=np.uint32) << 16, counts) | np.frombuffer(data, np.uint16, offset=4 * blocks)
+
+
 def seen_again(filter_bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which hashes may have been seen more than once."""
     one, two = positions(hashes)
@@ -62,7 +73,7 @@ def repeated(docs: DataFrame, hashes: Hashes) -> Broadcast:
                 if len(bits):
                     segment, inner = int(bits[0]) // _SEGMENT, bits % _SEGMENT
                     yield pa.record_batch(
-                        {"segment": [segment], "once": [inner.tobytes()], "twice": [inner[n > 1].tobytes()]}
+                        {"segment": [segment], "once": [_packed(inner)], "twice": [_packed(inner[n > 1])]}
                     )
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,9 +83,9 @@ def repeated(docs: DataFrame, hashes: Hashes) -> Broadcast:
                 if row["segment"] not in filters:
                     filters[row["segment"]] = np.zeros(_SEGMENT // 8, np.uint8), np.zeros(_SEGMENT // 8, np.uint8)
                 once, twice = filters[row["segment"]]
-                at = np.frombuffer(row["once"], np.uint32)
+                at = _unpacked(row["once"])
                 _set(twice, at[_has(once, at)])
-                _set(twice, np.frombuffer(row["twice"], np.uint32))
+                _set(twice, _unpacked(row["twice"]))
                 _set(once, at)
         for segment, (_, twice) in filters.items():
             yield pa.record_batch({"segment": [segment], "bits": [twice.tobytes()]})

@@ -7,10 +7,11 @@ The search uses a family of sorted suffix arrays. To spread it, neighbouring mat
 positions are dealt out in runs by the rarest-looking piece of text inside them
 (the least hash of ``GRAM`` bytes), so that equal strings always meet in the same
 task whatever surrounds them. Runs whose piece occurs in one document only are left out
-beforehand by a pair of Bloom filters, and runs repeated within a batch are settled
-where they are read.
+beforehand by a pair of Bloom filters, and runs that repeat within a task's texts are
+settled where they are read, so that a common passage costs each task one run.
 
-Each task reads its runs in order of document. Every batch becomes a suffix array,
+Runs meet in buckets, whose number follows the session's shuffle partitions, and are
+searched in order of document. Every batch becomes a suffix array,
 is merge-scanned against the existing levels for matches, and joins the family as a new
 level; levels of like size merge, so a task keeps a logarithmic number of them. Only the
 first ``MATCH`` bytes of a suffix decide a match, and the arrays order suffixes by a 64-bit
@@ -35,7 +36,6 @@ from geoweave.llm import bytetext, repeat_filter
 MATCH = 50
 GRAM = 16
 _PIECE = 1 << 20
-_ROWS = 20_000
 
 
 def gram_hashes(data: np.ndarray, size: int = GRAM) -> np.ndarray:
@@ -100,7 +100,8 @@ class SuffixLevels:
     def add(self, prints: np.ndarray, docs: np.ndarray) -> np.ndarray:
         """Which of the batch's suffixes start in a smaller document, there or in earlier batches.
 
-        Batches must come in ascending order of document.
+        Batches in ascending order of document find every match; in other orders a match
+        may be missed, but none is reported wrongly.
         """
         order = np.lexsort((docs, prints))
         prints, docs = prints[order], docs[order]
@@ -133,62 +134,89 @@ def _spans(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatc
     opens[1:] = (doc[1:] != doc[:-1]) | (start[1:] > end[:-1])
     at = np.flatnonzero(opens)
     ends = np.maximum.reduceat(end, at) if len(at) else end
-    n = len(at)
-    return pa.record_batch(
-        {"place": doc[at], "doc_id": doc[at], "start": start[at], "end": ends, "run": pa.nulls(n, pa.binary())}
-    )
+    return pa.record_batch({"doc_id": doc[at], "start": start[at], "end": ends})
 
 
-_RUNS = "place long, doc_id long, start long, end long, run binary"
+# Runs that share a bucket, packed by column: ids, first positions, lengths and compressed bytes.
+# Without bytes, the spans are known repeats on their way to the result.
+_PACKED = "bucket long, docs binary, starts binary, sizes binary, text binary, text_size long"
+
+
+def _packed(bucket: int, doc: np.ndarray, start: np.ndarray, size: np.ndarray, text: np.ndarray | None) -> pa.RecordBatch:
+    packed = None if text is None else pa.compress(text.tobytes(), "zstd", asbytes=True)
+    columns = [bucket, doc.astype(np.int64).tobytes(), start.astype(np.int64).tobytes(), size.astype(np.int32).tobytes(), packed]
+    kinds = [pa.int64(), *[pa.binary()] * 4, pa.int64()]
+    values = [*columns, 0 if text is None else len(text)]
+    names = _PACKED.replace(",", "").split()[::2]
+    return pa.record_batch([pa.array([v], kind) for v, kind in zip(values, kinds)], names)
+
+
+def _together(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """data[start:start+size] of all spans, one behind the other."""
+    shift = np.repeat(start - (np.cumsum(size) - size), size)
+    return data[shift + np.arange(len(shift))]
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """doc_id, start, end of byte spans to remove; spans of one document may overlap."""
     suspects = repeat_filter.repeated(docs, _anchors)
+    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        family = SuffixLevels()
         for batch in batches:
             for piece, ids in _pieces(batch):
                 least, row, start, count = runs(piece)
                 again = repeat_filter.seen_again(suspects.value, least)
-                least, row, start, count = least[again], row[again], start[again], count[again]
-                doc, end = ids[row], start + count + MATCH - 1
-                whole = bytetext.span_hashes(piece.data, start, end, fold_case=False)
-                order = np.argsort(doc, kind="stable")
-                _, first, inverse = np.unique(whole[order], return_index=True, return_inverse=True)
-                settled = np.zeros(len(doc), bool)
-                settled[order] = doc[order][first][inverse] < doc[order]
-                at = start - piece.offsets[row]
-                yield _spans(doc[settled], at[settled], (at + end - start)[settled])
-                rest = np.flatnonzero(~settled)
-                yield pa.record_batch(
-                    {
-                        "place": least[rest].view(np.int64),
-                        "doc_id": doc[rest],
-                        "start": at[rest],
-                        "end": (at + end - start)[rest],
-                        "run": pa.array([piece.data[a:b].tobytes() for a, b in zip(start[rest], end[rest])], pa.binary()),
-                    }
-                )
+                least, row, start, size = least[again], row[again], start[again], count[again] + MATCH - 1
+                doc, at = ids[row], start - piece.offsets[row]
+                settled = family.add(bytetext.span_hashes(piece.data, start, start + size, fold_case=False), doc)
+                if settled.any():
+                    spans = _spans(doc[settled], at[settled], (at + size)[settled])
+                    doc_id, begin, end = (spans.column(i).to_numpy() for i in range(3))
+                    yield _packed(int(doc_id[0]) % buckets, doc_id, begin, end - begin, None)
+                bucket = (least % np.uint64(buckets)).astype(np.int64)
+                order = np.argsort(bucket, kind="stable")
+                order = order[~settled[order]]
+                for own in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+                    if len(own):
+                        text = _together(piece.data, start[own], size[own])
+                        yield _packed(int(bucket[own[0]]), doc[own], at[own], size[own], text)
+
+    def search_bucket(rows: list[dict]) -> Iterator[pa.RecordBatch]:
+        family = SuffixLevels()
+        doc, start, size = (
+            np.concatenate([np.frombuffer(r[name], kind) for r in rows]).astype(np.int64)
+            for name, kind in (("docs", np.int64), ("starts", np.int64), ("sizes", np.int32))
+        )
+        text = np.frombuffer(b"".join(pa.decompress(r["text"], r["text_size"], "zstd", asbytes=True) for r in rows), np.uint8)
+        begin, order = np.cumsum(size) - size, np.argsort(doc, kind="stable")
+        turns = np.cumsum(size[order]) // _PIECE
+        for own in np.split(order, np.flatnonzero(np.diff(turns)) + 1):
+            data, count = _together(text, begin[own], size[own]), size[own] - MATCH + 1
+            run = np.repeat(np.arange(len(own)), count)
+            within = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
+            at = (np.cumsum(size[own]) - size[own])[run] + within
+            found = family.add(bytetext.span_hashes(data, at, at + MATCH, fold_case=False), doc[own][run])
+            first = (start[own][run] + within)[found]
+            yield _spans(doc[own][run][found], first, first + MATCH)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        family = SuffixLevels()
+        waiting: list[dict] = []
         for batch in batches:
-            is_run = batch.column("run").is_valid()
-            yield batch.filter(pa.compute.invert(is_run)).select(["doc_id", "start", "end"])
-            batch = batch.filter(is_run)
-            for piece in bytetext.pieces(batch.column("run"), _PIECE):
-                rows = slice(piece.first, piece.first + len(piece.offsets) - 1)
-                doc, start = (batch.column(c).to_numpy()[rows] for c in ("doc_id", "start"))
-                count = np.diff(piece.offsets) - MATCH + 1
-                row = np.repeat(np.arange(len(count)), count)
-                within = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-                at = piece.offsets[row] + within
-                found = family.add(bytetext.span_hashes(piece.data, at, at + MATCH, fold_case=False), doc[row])
-                begin = (start[row] + within)[found]
-                yield _spans(doc[row][found], begin, begin + MATCH).select(["doc_id", "start", "end"])
-
-    dealt = docs.mapInArrow(deal, _RUNS).repartition("place").sortWithinPartitions("doc_id")
+            for row in batch.to_pylist():
+                if row["text"] is None:
+                    doc, begin = (np.frombuffer(row[name], np.int64) for name in ("docs", "starts"))
+                    yield pa.record_batch({"doc_id": doc, "start": begin, "end": begin + np.frombuffer(row["sizes"], np.int32)})
+                    continue
+                if waiting and waiting[0]["bucket"] != row["bucket"]:
+                    yield from search_bucket(waiting)
+                    waiting = []
+                waiting.append(row)
+        if waiting:
+            yield from search_bucket(waiting)
+
+    dealt = docs.mapInArrow(deal, _PACKED).repartition("bucket").sortWithinPartitions("bucket")
     return dealt.mapInArrow(search, "doc_id long, start long, end long")
 
 
