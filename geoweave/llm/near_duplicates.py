@@ -10,9 +10,9 @@ depth, where partners are most alike, and shortens the prefix until the expected
 at the threshold reaches ``TARGET_RECALL``. A node links its smallest document to the smallest
 of each child, and a node with few documents links them all, so that the candidates
 grow with the documents, not with the square of a group. Every candidate is verified on the
-whole shingle sets. Where a crowded node turns out to hold texts of several classes,
-those outside its main class are compared with all others there, so no link is lost
-to the shortcut.
+whole shingle sets. Where a crowded node turns out to hold texts of several classes, these
+are compared with one another in blocks, so no link between classes is lost to the
+shortcut, and only the links found leave the comparison.
 
 Defined results: a text of fewer words than a shingle is one shingle; a text without
 words is alone in its class; ``class_id`` is the smallest id of the class; ``n_links`` counts
@@ -38,7 +38,9 @@ THRESHOLD = 0.8
 TREES = 24
 DEPTH = 7
 TARGET_RECALL = 0.9999
-FEW = 8  # documents of a node that are all compared with each other
+FEW = 8  # documents of a node that are all compared with each other at once
+BLOCK = 512
+_COLUMNS = 4096
 
 _random = np.random.Generator(np.random.PCG64(7))
 _FACTORS = _random.integers(0, 2**31, TREES * DEPTH, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -136,6 +138,56 @@ def _verified(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     return stored(pairs.join(right, "b").join(left, "a").where(near_size & similar).select("a", "b"), "links")
 
 
+def _common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """[left, right]: the number of shingles that each two sets share."""
+    (a, row_a), (b, row_b) = ((np.concatenate(x), np.repeat(np.arange(len(x)), [*map(len, x)])) for x in (left, right))
+    shared = np.intersect1d(a, b)
+    counts = np.zeros((len(left), len(right)), np.float32)
+    for at in range(0, len(shared), _COLUMNS):
+        part = shared[at : at + _COLUMNS]
+        sides = []
+        for values, rows, n in ((a, row_a, len(left)), (b, row_b, len(right))):
+            column = np.minimum(np.searchsorted(part, values), len(part) - 1)
+            present = part[column] == values
+            side = np.zeros((n, len(part)), np.float32)
+            side[rows[present], column[present]] = 1
+            sides.append(side)
+        counts += sides[0] @ sides[1].T
+    return counts
+
+
+def _links_across(members: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+    """Links between texts of different classes below one crowded node.
+
+    A node's texts are dealt into blocks of bounded size. Each two blocks meet in one
+    group, which compares all their texts and returns only the links.
+    """
+    mixed = members.groupBy("tree", "p0").agg(F.min("class_id").alias("lo"), F.max("class_id").alias("hi")).where("lo < hi")
+    members = stored(members.join(mixed.select("tree", "p0"), ["tree", "p0"]), "members")
+    sets = _sets(docs.join(members.select(F.col("doc").alias("doc_id")).distinct(), "doc_id"))
+    blocks = F.ceil(F.col("size") / BLOCK)
+    dealt = members.withColumn("block", F.pmod(F.xxhash64("doc"), blocks)).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
+    )
+    pair = F.xxhash64("tree", "p0", F.least("block", "other"), F.greatest("block", "other"))
+    grouped = dealt.select(pair.alias("pair"), "block", "doc", "class_id").join(sets.withColumnRenamed("doc_id", "doc"), "doc")
+
+    def compare(group: pa.Table) -> pa.Table:
+        block, doc, label = (group.column(c).to_numpy() for c in ("block", "doc", "class_id"))
+        sets = [s.values.to_numpy() for s in group.column("shingles").combine_chunks()]
+        left = np.flatnonzero(block == block.min())
+        right = np.flatnonzero(block == block.max())
+        common = _common_counts([sets[i] for i in left], [sets[i] for i in right])
+        size = np.array([*map(len, sets)])
+        similar = common >= threshold * (size[left][:, None] + size[right] - common)
+        x, y = np.nonzero(similar & (label[left][:, None] != label[right]))
+        a, b = doc[left[x]], doc[right[y]]
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    found = grouped.groupBy("pair").applyInArrow(compare, "a long, b long")
+    return stored(found.distinct(), "links")
+
+
 def classes(links: DataFrame) -> DataFrame:
     """doc_id and class_id, the smallest id linked to it over any number of ``a, b`` links.
 
@@ -188,24 +240,9 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     links = _verified(upward.union(among).select("p.a", "p.b").where("a < b").distinct(), docs, threshold)
     found = classes(links)
 
-    # Crowded nodes with texts outside the class of their first document.
     own = found.withColumnRenamed("doc_id", "doc")
-    members = (
-        crowd.where(F.col("size") > FEW)
-        .select("tree", "p0", "doc", "first0")
-        .join(own, "doc", "left")
-        .withColumn("class_id", F.coalesce("class_id", "doc"))
-    )
-    heads = members.where("doc = first0").select("tree", "p0", F.col("class_id").alias("main"))
-    outside = members.join(heads, ["tree", "p0"]).where("class_id != main")
-    across = (
-        outside.select("tree", "p0", F.col("doc").alias("x"), F.col("class_id").alias("x_class"))
-        .join(members, ["tree", "p0"])
-        .where("x_class != class_id")
-        .select(F.least("x", "doc").alias("a"), F.greatest("x", "doc").alias("b"))
-        .distinct()
-    )
-    more = _verified(across, docs, threshold)
+    members = crowd.where(F.col("size") > FEW).select("tree", "p0", "size", "doc").join(own, "doc", "left")
+    more = _links_across(members.withColumn("class_id", F.coalesce("class_id", "doc")), docs, threshold)
     if not more.isEmpty():
         links = links.union(more).distinct()
         found = classes(links)
