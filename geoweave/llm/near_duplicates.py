@@ -125,8 +125,8 @@ def _sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(collect, "doc_id long, shingles array<long>")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
-    """The pairs a < b whose whole shingle sets are similar enough."""
+def _verified(pairs: DataFrame, docs: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The pairs a < b whose whole shingle sets are similar enough, and the sets of all texts in pairs."""
     pairs = stored(pairs, "pairs")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = stored(_sets(docs.join(involved, "doc_id")), "shingles")
@@ -135,7 +135,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     common = F.size(F.array_intersect("left", "right"))
     similar = common >= threshold * (F.size("left") + F.size("right") - common)
     near_size = F.least(F.size("left"), F.size("right")) >= threshold * F.greatest(F.size("left"), F.size("right"))
-    return stored(pairs.join(right, "b").join(left, "a").where(near_size & similar).select("a", "b"), "links")
+    return stored(pairs.join(right, "b").join(left, "a").where(near_size & similar).select("a", "b"), "links"), sets
 
 
 def _common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -156,7 +156,7 @@ def _common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarra
     return counts
 
 
-def _links_across(members: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+def _links_across(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Links between texts of different classes below one crowded node.
 
     A node's texts are dealt into blocks of bounded size. Each two blocks meet in one
@@ -164,7 +164,6 @@ def _links_across(members: DataFrame, docs: DataFrame, threshold: float) -> Data
     """
     mixed = members.groupBy("tree", "p0").agg(F.min("class_id").alias("lo"), F.max("class_id").alias("hi")).where("lo < hi")
     members = stored(members.join(mixed.select("tree", "p0"), ["tree", "p0"]), "members")
-    sets = _sets(docs.join(members.select(F.col("doc").alias("doc_id")).distinct(), "doc_id"))
     blocks = F.ceil(F.col("size") / BLOCK)
     dealt = members.withColumn("block", F.pmod(F.xxhash64("doc"), blocks)).withColumn(
         "other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
@@ -237,12 +236,13 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     among = few.select(
         F.explode(F.flatten(F.expr("transform(docs, (x, i) -> transform(slice(docs, i + 2, size(docs)), y -> struct(y as b, x as a)))"))).alias("p")
     )
-    links = _verified(upward.union(among).select("p.a", "p.b").where("a < b").distinct(), docs, threshold)
+    # Every text of a crowded node is in one of these pairs.
+    links, sets = _verified(upward.union(among).select("p.a", "p.b").where("a < b").distinct(), docs, threshold)
     found = classes(links)
 
     own = found.withColumnRenamed("doc_id", "doc")
     members = crowd.where(F.col("size") > FEW).select("tree", "p0", "size", "doc").join(own, "doc", "left")
-    more = _links_across(members.withColumn("class_id", F.coalesce("class_id", "doc")), docs, threshold)
+    more = _links_across(members.withColumn("class_id", F.coalesce("class_id", "doc")), sets, threshold)
     if not more.isEmpty():
         links = links.union(more).distinct()
         found = classes(links)
