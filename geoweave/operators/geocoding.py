@@ -15,6 +15,7 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -114,6 +115,7 @@ def check_unique_addresses(resolved: DataFrame) -> None:
 
 LOOKUP_LOG_SCHEMA = T.StructType(
     [
+        T.StructField("request_id", T.LongType()),
         T.StructField("address", T.StringType()),
         T.StructField("attempt", T.IntegerType()),
         T.StructField("requested_at", T.TimestampType()),
@@ -147,7 +149,7 @@ class HttpTransport:
             with urllib.request.urlopen(f"{self.endpoint}?{query}", timeout=self.timeout_s) as r:
                 return r.status, r.read().decode("utf-8", "replace")
         except urllib.error.HTTPError as e:
-            return e.code, None
+            return e.code, e.read().decode("utf-8", "replace")  # errors explain themselves in the body
         except Exception:
             return None, None
 
@@ -212,6 +214,7 @@ def geocode_addresses(
                 cols = list(zip(*rows))
                 yield pa.RecordBatch.from_arrays(
                     [
+                        pa.array([uuid.uuid4().int >> 65 for _ in rows], pa.int64()),
                         pa.array(cols[0], pa.string()),
                         pa.array(cols[1], pa.int32()),
                         pa.array(cols[2], pa.timestamp("us")),

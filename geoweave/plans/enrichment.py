@@ -170,8 +170,9 @@ def incremental_rows(raw: DataFrame, obs: DataFrame, geocoder_log: DataFrame, cu
 def append_increment(spark: SparkSession, rows: DataFrame, target: str, cutoff: dt.datetime) -> None:
     """Append rows to a cell-partitioned output and record the cutoff they cover.
 
-    Existing files are never rewritten. The cutoff log lets the next run start
-    after the largest recorded cutoff.
+    ``cutoff`` is the latest ``loaded_at`` among the readings the rows were made
+    from. Existing files are never rewritten. The cutoff log lets the next run start
+    after the largest recorded cutoff, so it adds nothing twice.
     """
     sinks.append_by_cell(rows, f"{target.rstrip('/')}/data")
     marks = spark.createDataFrame([(cutoff,)], "cutoff timestamp")
@@ -180,11 +181,9 @@ def append_increment(spark: SparkSession, rows: DataFrame, target: str, cutoff:
 
 def last_cutoff(spark: SparkSession, target: str) -> dt.datetime | None:
     """The latest cutoff recorded by :func:`append_increment`, if any."""
-    try:
-        row = spark.read.parquet(f"{target.rstrip('/')}/cutoffs").agg(F.max("cutoff")).first()
-    except Exception:
-        return None
-    return row[0] if row else None
+    path = f"{target.rstrip('/')}/cutoffs"
+    marks = sinks.if_present(lambda: spark.read.schema("cutoff timestamp").parquet(path))
+    return None if marks is None else marks.agg(F.max("cutoff")).first()[0]
 
 
 # ---------------------------------------------------------------------------
@@ -246,7 +245,7 @@ def restaurant_rain_days(raw: DataFrame, obs: DataFrame, geocoder_log: DataFrame
         "geohash",
         F.coalesce("days_with_precip", F.lit(0)).cast("bigint").alias("days_with_precip"),
         F.coalesce("wet_days", F.lit(0)).cast("bigint").alias("wet_days"),
-        F.coalesce("precip_mm", F.lit(0.0)).alias("precip_mm"),
+        "precip_mm",
     )
 
 

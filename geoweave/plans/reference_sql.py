@@ -444,11 +444,14 @@ cal AS (
   FROM (SELECT DISTINCT station FROM v) s,
        generate_series(DATE '2023-06-01', DATE '2023-08-31', INTERVAL 1 DAY) g
 ),
-j AS (SELECT cal.station, cal.obs_date, v.value FROM cal LEFT JOIN v USING (station, obs_date))
-SELECT station, obs_date,
+j AS (
+  SELECT cal.station, cal.obs_date, v.value FROM cal LEFT JOIN v USING (station, obs_date)
+  UNION ALL SELECT station, obs_date, value FROM v WHERE obs_date < DATE '2023-06-01'
+)
+SELECT * FROM (SELECT station, obs_date,
        last_value(value IGNORE NULLS) OVER (PARTITION BY station ORDER BY obs_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS avg_tmpr_c,
        value IS NULL AND last_value(value IGNORE NULLS) OVER (PARTITION BY station ORDER BY obs_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) IS NOT NULL AS filled
-FROM j
+FROM j) WHERE obs_date >= DATE '2023-06-01'
 """
 
 STATION_READING_ANOMALIES_SQL = f"""
@@ -846,6 +849,6 @@ per AS (SELECT geohash, count(*) AS days_with_precip, count(*) FILTER (WHERE tot
                sum(total_precip_mm) AS precip_mm
         FROM cell_daily WHERE total_precip_mm IS NOT NULL GROUP BY 1)
 SELECT c.id, c.geohash, coalesce(days_with_precip, 0) AS days_with_precip, coalesce(wet_days, 0) AS wet_days,
-       coalesce(precip_mm, 0.0) AS precip_mm
+       precip_mm
 FROM current c LEFT JOIN per USING (geohash)
 """

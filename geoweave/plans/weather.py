@@ -176,7 +176,11 @@ def station_day_values(latest: DataFrame) -> DataFrame:
 
 
 def station_gap_fill(obs: DataFrame) -> DataFrame:
-    """Every fixed station with any value gets one row per span date; gaps carry the last value."""
+    """Every fixed station with any value gets one row per span date; gaps carry the last value.
+
+    Values from before the span count too: the latest of them fills the days up to the
+    station's first value within the span.
+    """
     values = station_day_values(latest_readings(obs)).withColumn(
         "obs_date", F.try_to_date(F.col("wthr_date"), "yyyy-MM-dd")
     )
@@ -192,13 +196,15 @@ def station_gap_fill(obs: DataFrame) -> DataFrame:
         ["station", "obs_date"],
         "left",
     )
+    earlier = values.where(F.col("obs_date") < F.lit(SPAN_FIRST)).groupBy("station")
+    daily = daily.unionByName(earlier.agg(F.max("obs_date").alias("obs_date"), F.max_by("value", "obs_date").alias("value")))
     w = Window.partitionBy("station").orderBy("obs_date").rowsBetween(Window.unboundedPreceding, 0)
     return daily.select(
         "station",
         "obs_date",
         F.last("value", ignorenulls=True).over(w).alias("avg_tmpr_c"),
         (F.col("value").isNull() & F.last("value", ignorenulls=True).over(w).isNotNull()).alias("filled"),
-    )
+    ).where(F.col("obs_date") >= F.lit(SPAN_FIRST))
 
 
 def station_anomalies(obs: DataFrame) -> DataFrame:

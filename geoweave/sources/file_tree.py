@@ -54,7 +54,7 @@ def _folders(path: Column) -> Column:
 def _segment_value(path: Column, key: str) -> Column:
     """Text after ``key=`` in the first folder segment that starts with it."""
     hits = F.filter(_folders(path), lambda s: s.startswith(f"{key}="))
-    return F.substring(F.get(hits, 0), len(key) + 2, 1 << 16)
+    return F.substr(F.get(hits, 0), F.lit(len(key) + 2))
 
 
 def _int_value(text: Column) -> Column:

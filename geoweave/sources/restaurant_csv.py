@@ -5,6 +5,10 @@ header line. Headers may list the columns in any order, so the reader never
 trusts positions: every field is read as text, each file's header row is found
 by its content, and values are picked by name. Types are then applied with
 ``try_cast`` from an explicit schema; nothing is inferred.
+
+A header must name ``REQUIRED_COLUMNS``. Other expected columns that it lacks are
+null, and further columns are left out. A file without such a header stops the
+job with an error that names it. Quoted values may hold line breaks and doubled quotes.
 """
 
 from __future__ import annotations
@@ -28,18 +32,20 @@ RESTAURANT_COLUMNS = [
 ]
 RESTAURANT_SCHEMA = T.StructType([T.StructField(n, t) for n, t in RESTAURANT_COLUMNS])
 
-# Extra positions read per line, so files with unexpected extra columns still map by name.
-_SPARE_FIELDS = 4
+REQUIRED_COLUMNS = ("city", "country", "lat", "lng")
 # Unquoted empty fields are nulls; a quoted "" stays an empty string.
 _NULL_SENTINEL = "\u0000"
 
 
-POSITIONAL_SCHEMA = T.StructType(
-    [T.StructField(f"_c{i}", T.StringType()) for i in range(len(RESTAURANT_COLUMNS) + _SPARE_FIELDS)]
-)
+def positional_schema(width: int) -> T.StructType:
+    return T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
+
+
+# For streams, whose schema is fixed before any file is seen.
+POSITIONAL_SCHEMA = positional_schema(128)
 
 
-def csv_options(multiline: bool = False) -> dict[str, str]:
+def csv_options(multiline: bool = True) -> dict[str, str]:
     """Options for reading drops positionally as text (header lines included)."""
     return {
         "header": "false",
@@ -47,6 +53,7 @@ def csv_options(multiline: bool = False) -> dict[str, str]:
         "pathGlobFilter": "*.csv",
         "nullValue": _NULL_SENTINEL,
         "multiLine": str(multiline).lower(),
+        "escape": '"',
         "mode": "PERMISSIVE",
     }
 
@@ -54,25 +61,24 @@ def csv_options(multiline: bool = False) -> dict[str, str]:
 def rows_by_header(raw: DataFrame, base: str) -> DataFrame:
     """Map positional text fields (``_c0..``, plus ``_file``) to named, typed columns.
 
-    Each file's header row is recognised by its content: it holds only column
-    names and every expected name. Data rows take each value from the position
+    Each file's header row is recognised by its content: it holds the names of
+    all required columns. Data rows take each value from the position
     their own file's header gives it. ``source_file`` is ``_file`` relative to ``base``.
     """
-    width = len(POSITIONAL_SCHEMA.fields)
     names = [n for n, _ in RESTAURANT_COLUMNS]
-    known = F.array(*[F.lit(n) for n in names])
-    values = F.array(*[F.col(f"_c{i}") for i in range(width)])
-    v = F.col("_v")
-    is_header = F.forall(
-        F.filter(v, lambda x: x.isNotNull()), lambda x: F.array_contains(known, x)
-    ) & F.forall(known, lambda n: F.array_contains(v, n))
+    values = F.array(*[F.col(c) for c in raw.columns if c.startswith("_c")])
+    is_header = F.size(F.array_intersect("_v", F.array(*map(F.lit, REQUIRED_COLUMNS)))) == len(REQUIRED_COLUMNS)
     staged = raw.select("_file", values.alias("_v")).withColumn("_is_header", is_header)
     # One small row per file: the 1-based position of every column in that file's header.
     positions = (
         staged.where("_is_header")
         .dropDuplicates(["_file"])
-        .select("_file", *[F.array_position("_v", n).cast("int").alias(f"_p_{n}") for n in names])
+        .select("_file", *[F.nullif(F.array_position("_v", n), F.lit(0)).cast("int").alias(f"_p_{n}") for n in names])
     )
+    headless = staged.groupBy("_file").agg(F.max("_is_header").alias("found")).where("not found").limit(10).collect()
+    if headless:
+        files = ", ".join(r["_file"] for r in headless)
+        raise ValueError(f"no header with the columns {', '.join(REQUIRED_COLUMNS)} in: {files}")
     data = staged.where(~F.col("_is_header")).join(positions, "_file", "inner")
 
     def by_name(name: str):
@@ -84,7 +90,7 @@ def rows_by_header(raw: DataFrame, base: str) -> DataFrame:
     ]
     base = base.rstrip("/")
     local = F.regexp_replace(F.col("_file"), r"^file:(//)?", "")
-    rel = F.when(local.startswith(base + "/"), F.substring(local, len(base) + 2, 1 << 20)).otherwise(
+    rel = F.when(local.startswith(base + "/"), F.substr(local, F.lit(len(base) + 2))).otherwise(
         F.col("_file")
     )
     return data.select(*typed, rel.alias("source_file"))
@@ -94,7 +100,7 @@ def read_restaurant_drops(
     spark: SparkSession,
     root: str,
     relative_to: str | None = None,
-    multiline: bool = False,
+    multiline: bool = True,
 ) -> DataFrame:
     """Read every ``*.csv`` file under ``root`` into the restaurant schema plus ``source_file``.
 
@@ -103,8 +109,12 @@ def read_restaurant_drops(
     """
     root = root.rstrip("/")
     base = relative_to or root.rsplit("/", 1)[0]
+    # Commas in the header lines bound the number of columns.
+    lines = spark.read.options(recursiveFileLookup="true", pathGlobFilter="*.csv").text(root)
+    headers = lines.where(" and ".join(f"contains(value, '{c}')" for c in REQUIRED_COLUMNS))
+    width = headers.agg(F.max(F.size(F.split("value", ",")))).first()[0] or len(RESTAURANT_COLUMNS)
     raw = (
-        spark.read.schema(POSITIONAL_SCHEMA)
+        spark.read.schema(positional_schema(width))
         .options(**csv_options(multiline))
         .csv(root)
         .withColumn("_file", F.col("_metadata.file_path"))

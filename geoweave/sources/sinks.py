@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,12 +92,24 @@ def publish_snapshot(df: DataFrame, target: str, cell: str = "geohash", run_id:
     return publish_table(df, target, cell, run_id)
 
 
+def if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """The table that ``read`` opens, or None if its path does not exist.
+
+    Any other failure is raised: a storage error must never pass for an empty table.
+    """
+    try:
+        return read()
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def latest_commit(spark: SparkSession, target: str) -> str | None:
     """Run id of the newest committed snapshot, or None when nothing is committed."""
     target = target.rstrip("/")
-    try:
-        commits = spark.read.schema(COMMIT_SCHEMA).json(f"{target}/commits")
-    except Exception:
+    commits = if_present(lambda: spark.read.schema(COMMIT_SCHEMA).json(f"{target}/commits"))
+    if commits is None:
         return None
     row = commits.agg(F.max("run_id").alias("run_id")).first()
     return row["run_id"] if row else None
