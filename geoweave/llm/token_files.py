@@ -27,6 +27,7 @@ from __future__ import annotations
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,7 +41,7 @@ from geoweave.llm.storage import new_folder
 
 LENGTH = 2048
 ROWS_PER_BATCH = 256
-WORDS_KEPT = 400_000
+WORDS_KEPT = 1_000_000
 MANIFEST = "part long, file string, n_tokens long, n_docs long"
 
 # Words that the normaliser only lower-cases and the pre-tokeniser leaves whole,
@@ -72,7 +73,7 @@ class WordEncoder:
             ids = [token.id for part in parts for token in self.tokenizer.model.tokenize(part)]
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, self.dtype).tobytes()
+        return array("H" if self.dtype is np.uint16 else "I", ids).tobytes()
 
     def encode(self, text: bytes) -> bytes:
         words = text.split()
