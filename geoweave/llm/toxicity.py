@@ -164,7 +164,9 @@ def learn(docs: DataFrame, labels: DataFrame, limit: int = MAX_LABELLED) -> Clas
     if not counts.get(1) or not counts.get(0):
         return _word_list_classifier()
     telling = _telling_features(observed, counts[1], counts[0])
-    kept = F.array_intersect("features", F.array(*map(F.lit, telling)) if telling else F.array().cast("array<int>"))
+    # One constant, where thousands of literals would slow planning.
+    chosen = F.filter(F.split(F.lit(",".join(map(str, telling))), ","), lambda f: f != "").cast("array<int>")
+    kept = F.array_intersect("features", chosen)
     rows = observed.select("toxic", "votes", kept.alias("features")).collect()  # limit rows at most
     place = {bucket: i for i, bucket in enumerate(telling)}
     found = [np.array([place[f] for f in r.features], np.int64) for r in rows]
