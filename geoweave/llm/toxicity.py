@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from geoweave.llm import bytetext
 from geoweave.llm.storage import stored
 
-MAX_LABELLED = 40_000
+MAX_LABELLED = 20_000
 BUCKETS = 1 << 20
 PREFIXES = (4, 5, 6, 7)  # bytes of a word's beginning that are features besides the whole word
 FEATURES = 4096
