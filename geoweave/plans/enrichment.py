@@ -32,6 +32,7 @@ from geoweave.operators.geocoding import resolve_addresses
 from geoweave.operators.spatial import adaptive_cells, connected_components, nearest, pairs_within
 from geoweave.plans import restaurants as R
 from geoweave.plans import weather as W
+from geoweave.session import stored
 from geoweave.sources import sinks
 from geoweave.sources.restaurant_csv import read_restaurant_drops
 from geoweave.sources.weather_tree import read_weather_tree
@@ -456,7 +457,7 @@ def neighbor_cell_weather(raw: DataFrame, obs: DataFrame, geocoder_log: DataFram
     )
 
 
-def _placed_current(raw: DataFrame, geocoder_log: DataFrame) -> DataFrame:
+def placed_current(raw: DataFrame, geocoder_log: DataFrame) -> DataFrame:
     return (
         current_with_cell(raw, geocoder_log)
         .where(in_world("lat", "lng"))
@@ -464,7 +465,7 @@ def _placed_current(raw: DataFrame, geocoder_log: DataFrame) -> DataFrame:
     )
 
 
-def _stations(obs: DataFrame) -> DataFrame:
+def stations(obs: DataFrame) -> DataFrame:
     return W.station_points(obs).select(
         "station", F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng")
     )
@@ -473,8 +474,8 @@ def _stations(obs: DataFrame) -> DataFrame:
 def nearest_station(raw: DataFrame, obs: DataFrame, geocoder_log: DataFrame) -> DataFrame:
     """Per current restaurant: the nearest fixed station and its distance."""
     return nearest(
-        _placed_current(raw, geocoder_log),
-        _stations(obs),
+        placed_current(raw, geocoder_log),
+        stations(obs),
         "id",
         "station",
         ("lat", "lng"),
@@ -485,7 +486,7 @@ def nearest_station(raw: DataFrame, obs: DataFrame, geocoder_log: DataFrame) ->
 def stations_within_radius(raw: DataFrame, obs: DataFrame, geocoder_log: DataFrame) -> DataFrame:
     """Every (current restaurant, fixed station) pair within 10 km."""
     return pairs_within(
-        _placed_current(raw, geocoder_log), _stations(obs), STATION_RADIUS_KM, ("lat", "lng"), ("s_lat", "s_lng")
+        placed_current(raw, geocoder_log), stations(obs), STATION_RADIUS_KM, ("lat", "lng"), ("s_lat", "s_lng")
     ).select("id", "station", "distance_km")
 
 
@@ -519,13 +520,17 @@ def hot_zone_components(raw: DataFrame, geocoder_log: DataFrame, threshold: int
     """Connected zones of adjacent crowded cells, each named by its smallest cell."""
     from geoweave.functions.geohash import with_xy_of_cell
 
-    per = restaurants_per_cell(raw, geocoder_log).where(F.col("restaurants") >= threshold)
+    per = stored(restaurants_per_cell(raw, geocoder_log).where(F.col("restaurants") >= threshold), "crowded-cells")
     crowded = with_xy_of_cell(per.select("geohash", "restaurants"), "geohash", "gx", "gy")
     around = explode_neighbors(crowded, "gx", "gy", "nx", "ny", include_self=False)
     around = with_geohash_from_xy(around, "nx", "ny", "ncell")
-    edges = around.join(
-        crowded.select(F.col("geohash").alias("ncell")), "ncell"
-    ).select(F.col("geohash").alias("src"), F.col("ncell").alias("dst"))
+    # Stored, because every round of the search for components reads the links again.
+    edges = stored(
+        around.join(crowded.select(F.col("geohash").alias("ncell")), "ncell").select(
+            F.col("geohash").alias("src"), F.col("ncell").alias("dst")
+        ),
+        "zone-links",
+    )
     labels = connected_components(crowded.select(F.col("geohash").alias("node")), edges, "node")
     zones = labels.join(per.select(F.col("geohash").alias("node"), "restaurants"), "node")
     totals = zones.groupBy("label").agg(

@@ -14,9 +14,9 @@ temperature; its readings take the season mean of their precision-2 region
 (then of the precision-3 region and the cell), which measured best on held-out
 rows.
 
-Every estimate is a grouped aggregate joined back on (key, date) after a
-seven-way explode of the target's date, so training and prediction take a
-fixed number of shuffles and no group is gathered whole. A fixed 10% of
+All estimates come from one table of sums per (group, day), joined once to the
+targets' groups and neighbouring days. The readings are prepared once, and no group
+is gathered whole. A fixed 10% of
 labelled rows (chosen by a hash of the reading key, before training) is held
 out and never fitted on.
 """
@@ -28,9 +28,11 @@ from pyspark.sql import functions as F
 
 from geoweave.functions.geohash import with_geohash
 from geoweave.plans.weather import MOBILE_STATION, latest_readings
+from geoweave.session import stored
 
 HOLDOUT_BUCKETS = 10
 WINDOW_DAYS = 3
+WHOLE_SEASON, NO_DAY = -1_000_000, -1_000_001  # stand for days in the table of sums
 PREDICTION_RANGE_C = (-60.0, 60.0)
 KEY = ["station", "wthr_date", "lat", "lng"]
 
@@ -54,45 +56,45 @@ def _prepared(obs: DataFrame) -> DataFrame:
     ).where(F.col("geohash").isNotNull() & F.col("wthr_date").isNotNull())
 
 
-def _local_and_overall(train: DataFrame, targets: DataFrame, key: str, name: str) -> DataFrame:
-    """Add ``{name}_near`` (mean within WINDOW_DAYS) and ``{name}_all`` (mean) for ``key``."""
-    per_day = (
-        train.where(F.col(key).isNotNull())
-        .groupBy(key, "d")
-        .agg(F.sum("avg_tmpr_c").alias("s"), F.count(F.lit(1)).alias("n"))
-    )
-    overall = per_day.groupBy(key).agg((F.sum("s") / F.sum("n")).alias(f"{name}_all"))
-    offsets = F.sequence(F.lit(-WINDOW_DAYS), F.lit(WINDOW_DAYS))
-    near = (
-        targets.select("__tid", key, "d")
-        .where(F.col(key).isNotNull())
-        .withColumn("k", F.explode(offsets))
-        .withColumn("d", F.date_add("d", F.col("k")))
-        .join(per_day, [key, "d"])
-        .groupBy("__tid")
-        .agg((F.sum("s") / F.sum("n")).alias(f"{name}_near"))
-    )
-    joined = targets.join(near, targets["__tid"].eqNullSafe(near["__tid"]), "left").drop(near["__tid"])
-    return joined.join(overall, key, "left")
+def _levels():
+    """(name, key) of the groups whose readings say something about a reading; unknown keys left out."""
+    keys = {"st": "fixed", "cell": "geohash", "r3": "r3", "r2": "r2"}
+    levels = F.array(*[F.struct(F.lit(n).alias("level"), F.col(k).alias("key")) for n, k in keys.items()])
+    return F.filter(levels, lambda x: x["key"].isNotNull())
 
 
 def temperature_imputation(obs: DataFrame) -> DataFrame:
     """Holdout rows and rows lacking a Celsius value, each with ``predicted_c``."""
-    current = _prepared(obs)
-    labelled = current.where(F.col("avg_tmpr_c").isNotNull()).withColumn("is_holdout", holdout_flag())
-    train = labelled.where(~F.col("is_holdout"))
-    targets = (
-        labelled.where(F.col("is_holdout"))
-        .unionByName(current.where(F.col("avg_tmpr_c").isNull()).withColumn("is_holdout", F.lit(False)))
-        # The reading key identifies a target row (one current row per key).
-        .withColumn("__tid", F.struct(*KEY))
+    current = stored(
+        _prepared(obs).withColumn("is_holdout", F.col("avg_tmpr_c").isNotNull() & holdout_flag()), "readings"
+    )
+    train = current.where(F.col("avg_tmpr_c").isNotNull() & ~F.col("is_holdout"))
+    # Per group: sums of each day, and of the season under the day WHOLE_SEASON.
+    day = F.coalesce(F.unix_date("d"), F.lit(NO_DAY))
+    sums = (
+        train.select(F.explode(_levels()).alias("l"), day.alias("own_day"), "avg_tmpr_c")
+        .groupBy("l.level", "l.key", "own_day")
+        .agg(F.sum("avg_tmpr_c").alias("s"), F.count(F.lit(1)).alias("n"))
+        .select("level", "key", F.explode(F.array("own_day", F.lit(WHOLE_SEASON))).alias("day"), "s", "n")
+        .groupBy("level", "key", "day")
+        .agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
+    )
+    targets = current.where(F.col("avg_tmpr_c").isNull() | F.col("is_holdout"))
+    around = F.transform(F.sequence(F.lit(-WINDOW_DAYS), F.lit(WINDOW_DAYS)), lambda k: F.unix_date("d") + k)
+    asked = targets.select(
+        *KEY, "is_holdout", "avg_tmpr_c", "fixed", F.explode(_levels()).alias("l"),
+        F.concat(F.coalesce(around, F.array().cast("array<int>")), F.array(F.lit(WHOLE_SEASON))).alias("days"),
+    ).select(*KEY, "is_holdout", "avg_tmpr_c", "fixed", "l.level", "l.key", F.explode("days").alias("day"))
+
+    def mean(level: str, season: bool):
+        chosen = (F.col("level") == level) & ((F.col("day") == WHOLE_SEASON) == F.lit(season))
+        return (F.sum(F.when(chosen, F.col("s"))) / F.sum(F.when(chosen, F.col("n")))).alias(f"{level}_{'all' if season else 'near'}")
+
+    scored = asked.join(sums, ["level", "key", "day"], "left").groupBy(*KEY, "is_holdout", "avg_tmpr_c", "fixed").agg(
+        *[mean(level, season) for level in ("st", "cell", "r3", "r2") for season in (False, True)]
     )
-    scored = targets
-    for key, name in (("fixed", "st"), ("geohash", "cell"), ("r3", "r3"), ("r2", "r2")):
-        scored = _local_and_overall(train, scored, key, name)
-    one = F.lit(1)
-    overall = train.agg(F.avg("avg_tmpr_c").alias("all_mean")).withColumn("__k", one)
-    scored = scored.withColumn("__k", one).join(F.broadcast(overall), "__k")
+    overall = train.agg(F.avg("avg_tmpr_c").alias("all_mean")).withColumn("__k", F.lit(1))
+    scored = scored.withColumn("__k", F.lit(1)).join(F.broadcast(overall), "__k")  # one row
     fixed_pred = F.coalesce("st_near", "st_all", "cell_near", "r3_near", "r2_near", "r2_all", "all_mean")
     # Readings without a fixed station are best served by the season mean of their region.
     roaming_pred = F.coalesce("r2_all", "r3_all", "cell_all", "all_mean")

@@ -852,3 +852,59 @@ SELECT c.id, c.geohash, coalesce(days_with_precip, 0) AS days_with_precip, coale
        precip_mm
 FROM current c LEFT JOIN per USING (geohash)
 """
+
+_PAST = _current(",").replace("PARTITION BY id ORDER BY batch DESC,", "PARTITION BY id, batch ORDER BY")
+
+WEATHER_AT_PAST_LOCATIONS_SQL = f"""
+WITH {_PAST}
+{LATEST_READINGS.strip()}, {CELL_DAILY.strip()},
+dated AS (SELECT id, geohash, regexp_extract(source_file, 'batch=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1) AS batch FROM prepared),
+force AS (SELECT *, row_number() OVER w AS version, lead(batch) OVER w AS next_batch FROM dated WINDOW w AS (PARTITION BY id ORDER BY batch))
+SELECT f.id, d.wthr_date, TRY_CAST(f.batch AS DATE) AS batch_date, f.geohash, d.readings, d.avg_tmpr_c
+FROM force f JOIN cell_daily d ON f.geohash = d.geohash
+WHERE d.avg_tmpr_c IS NOT NULL AND (version = 1 OR d.wthr_date >= batch) AND (next_batch IS NULL OR d.wthr_date < next_batch)
+"""
+
+_KNOWN = "TIMESTAMPTZ '2023-08-01 00:00:00+00'"
+_OLD_READINGS = LATEST_READINGS.replace("latest_readings", "old_readings").replace(
+    "wthr_date IS NOT NULL", f"wthr_date IS NOT NULL AND loaded_at <= {_KNOWN}"
+)
+_OLD_DAILY = CELL_DAILY.replace("latest_readings", "old_readings").replace("cell_daily", "old_daily")
+
+WEATHER_REPORT_REVISIONS_SQL = f"""
+WITH {_current(',')}
+{LATEST_READINGS.strip()}, {CELL_DAILY.strip()}, {_OLD_READINGS.strip()}, {_OLD_DAILY.strip()},
+here AS (SELECT geohash, count(*) AS restaurants FROM current GROUP BY 1)
+SELECT n.geohash, n.wthr_date, CASE WHEN o.readings IS NULL THEN 'added' ELSE 'changed' END AS change,
+       o.readings AS old_readings, n.readings AS new_readings, o.avg_tmpr_c AS old_avg_c, n.avg_tmpr_c AS new_avg_c, restaurants
+FROM cell_daily n JOIN here USING (geohash) LEFT JOIN old_daily o ON n.geohash = o.geohash AND n.wthr_date = o.wthr_date
+WHERE n.wthr_date <= '2023-07-30'
+  AND (o.readings IS NULL OR o.readings <> n.readings OR (o.avg_tmpr_c IS NULL) <> (n.avg_tmpr_c IS NULL)
+       OR abs(o.avg_tmpr_c - n.avg_tmpr_c) > 0.000001)
+"""
+
+RESTAURANT_INTERPOLATED_TEMPERATURE_SQL = f"""
+WITH {_current(',')}
+{_STATIONS.strip()}, {_PLACED.strip()}, {LATEST_READINGS.strip()},
+near AS (SELECT p.id, s.station, {_dist('p.lat', 'p.lng', 's.s_lat', 's.s_lng')} AS km FROM placed p, stations s),
+used AS (SELECT *, 1 / pow(greatest(km, 0.1), 2) AS w FROM near WHERE km <= 100
+         QUALIFY row_number() OVER (PARTITION BY id ORDER BY km, station) <= 3),
+v AS (SELECT station, wthr_date, avg(avg_tmpr_c) AS value FROM latest_readings WHERE avg_tmpr_c IS NOT NULL GROUP BY 1, 2)
+SELECT id, wthr_date, CAST(count(*) AS INTEGER) AS stations, sum(w * value) / sum(w) AS avg_tmpr_c
+FROM used JOIN v USING (station) GROUP BY 1, 2
+"""
+
+REBUILD_CLEAN_WEATHER_TREE_SQL = f"""
+WITH dated AS (
+  SELECT *, coalesce(CASE WHEN regexp_full_match(wthr_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(wthr_date AS DATE) END,
+                     make_date(year, month, day)) AS d
+  FROM weather_obs WHERE {_geohash('lat', 'lng')} IS NOT NULL
+),
+kept AS (
+  SELECT *, coalesce(avg_tmpr_c, (avg_tmpr_f - 32) / 1.8) AS c FROM dated
+  QUALIFY row_number() OVER (PARTITION BY station, d, lat, lng ORDER BY loaded_at DESC, avg_tmpr_c DESC, avg_tmpr_f DESC, precip_mm DESC) = 1
+)
+SELECT station, lat, lng, CAST(d AS VARCHAR) AS wthr_date, c AS avg_tmpr_c, c * 1.8 + 32 AS avg_tmpr_f, precip_mm, loaded_at,
+       CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day
+FROM kept
+"""

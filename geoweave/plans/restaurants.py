@@ -19,7 +19,7 @@ from geoweave.functions.geodesy import haversine_km
 from geoweave.functions.geohash import with_geohash
 from geoweave.functions.text import country_key, normalize_name
 from geoweave.operators.geocoding import attach_geocoded
-from geoweave.operators.median import grouped_median
+from geoweave.operators.median import grouped_medians
 from geoweave.operators.spatial import pairs_within
 from geoweave.operators.versions import latest_per_key, repeated_rows
 from geoweave.sources.restaurant_csv import with_parsed_coordinates
@@ -61,6 +61,17 @@ def restaurant_address(raw: DataFrame) -> DataFrame:
     return with_address(raw).select("id", "source_file", "city", "country", "address")
 
 
+def addresses_needing_lookup(raw: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Needed addresses without a usable answer yet, with what earlier lookups gave."""
+    known = resolved.select("address", F.col("status").alias("last_status"), F.col("attempts").alias("__a"))
+    return (
+        addresses_to_geocode(raw)
+        .join(known, "address", "left")
+        .where(F.col("last_status").isNull() | (F.col("last_status") != "ok"))
+        .select("address", "rows", "last_status", F.coalesce("__a", F.lit(0)).cast("bigint").alias("attempts"))
+    )
+
+
 def missing_coordinates(raw: DataFrame) -> DataFrame:
     """Rows whose parsed lat or lng is null, with the address to look up."""
     return (
@@ -208,9 +219,7 @@ def location_outliers(raw: DataFrame) -> DataFrame:
         F.col("country_key").isNotNull() & F.col("city_key").isNotNull() & (F.col("city_key") != "")
     )
     keys = ["country_key", "city_key"]
-    mlat = grouped_median(keyed, keys, "lat", "center_lat")
-    mlng = grouped_median(keyed, keys, "lng", "center_lng").drop("n")
-    centers = mlat.join(mlng, keys).where(F.col("n") >= OUTLIER_MIN_ROWS).drop("n")
+    centers = grouped_medians(keyed, keys, {"lat": "center_lat", "lng": "center_lng"}).where(F.col("n") >= OUTLIER_MIN_ROWS).drop("n")
     dist = haversine_km("lat", "lng", "center_lat", "center_lng")
     return (
         keyed.join(centers, keys)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from geoweave.functions.geohash import valid_point, with_geohash
 from geoweave.operators.versions import latest_per_key, repeated_rows
+from geoweave.sources.sinks import publish_table
 from geoweave.sources.weather_tree import folder_date, folder_date_text
 
 MOBILE_STATION = "MOBILE-0000"
@@ -116,6 +117,37 @@ def merge_readings(table: DataFrame | None, new: DataFrame) -> DataFrame:
     return latest_readings(rows)
 
 
+def repaired_readings(obs: DataFrame) -> DataFrame:
+    """One current reading per station, reading date and point, filed under its own date.
+
+    The reading date is ``wthr_date`` or, where that is no date, the folder's. A missing
+    Celsius value comes from Fahrenheit, and Fahrenheit always follows from Celsius.
+    Readings without a cell are left out (see :func:`unplaced_readings`).
+    """
+    own = F.when(F.col("wthr_date").rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date("wthr_date", "yyyy-MM-dd"))
+    dated = obs.select(*READING_COLUMNS).where(F.coalesce(valid_point("lat", "lng"), F.lit(False)))
+    dated = dated.withColumn("wthr_date", F.coalesce(own, folder_date()).cast("string"))
+    order = [F.col(c) for c in ("loaded_at", "avg_tmpr_c", "avg_tmpr_f", "precip_mm")]
+    latest = latest_per_key(dated, ["station", "wthr_date", "lat", "lng"], order)
+    celsius = F.coalesce(F.col("avg_tmpr_c"), (F.col("avg_tmpr_f") - 32) / 1.8)
+    day = F.to_date("wthr_date")
+    return latest.withColumn("avg_tmpr_c", celsius).withColumns(
+        {"avg_tmpr_f": F.col("avg_tmpr_c") * 1.8 + 32, "year": F.year(day), "month": F.month(day), "day": F.day(day)}
+    )
+
+
+def unplaced_readings(obs: DataFrame) -> DataFrame:
+    """Readings as given whose point has no cell."""
+    return obs.select(*READING_COLUMNS).where(~F.coalesce(valid_point("lat", "lng"), F.lit(False)))
+
+
+def rebuild_tree(obs: DataFrame, target: str) -> str:
+    """Publish the repaired readings as ``target/tree``, by day, and those without a cell as
+    ``target/unplaced``; returns the run id of the tree."""
+    publish_table(unplaced_readings(obs), f"{target}/unplaced")
+    return publish_table(repaired_readings(obs), f"{target}/tree", ["year", "month", "day"])
+
+
 def late_rows(obs: DataFrame) -> DataFrame:
     """Per folder day: rows, rows landing two or more days late, and the longest delay."""
     midnight = F.make_timestamp(

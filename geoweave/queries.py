@@ -16,11 +16,15 @@ from pyspark.sql import functions as F
 
 from geoweave.operators import geocoding as G
 from geoweave.plans import enrichment as E
+from geoweave.plans import restaurant_weather as RW
 from geoweave.plans import restaurants as R
 from geoweave.plans import weather as W
 from geoweave.sources import archives as A
 from geoweave.sources import file_tree as FT
+from geoweave.session import new_folder
+from geoweave.sources import sinks
 from geoweave.sources import tables as T
+from geoweave.sources.weather_tree import WEATHER_SCHEMA
 
 
 def _r(spark, d):
@@ -117,20 +121,12 @@ def geocode_attempt_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def addresses_needing_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    todo = R.addresses_to_geocode(_r(spark, tables_dir))
-    resolved = G.resolve_addresses(_g(spark, tables_dir)).select(
-        "address", F.col("status").alias("last_status"), F.col("attempts").alias("__a")
-    )
-    return (
-        todo.join(resolved, "address", "left")
-        .where(F.col("last_status").isNull() | (F.col("last_status") != "ok"))
-        .select("address", "rows", "last_status", F.coalesce("__a", F.lit(0)).cast("bigint").alias("attempts"))
-    )
+    return R.addresses_needing_lookup(_r(spark, tables_dir), G.resolve_addresses(_g(spark, tables_dir)))
 
 
 def geocode_vs_known_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
     from geoweave.functions.geodesy import haversine_km
-    from geoweave.operators.median import grouped_median
+    from geoweave.operators.median import grouped_medians
 
     raw = _r(spark, tables_dir)
     ok = G.resolve_addresses(_g(spark, tables_dir)).where(F.col("status") == "ok").select(
@@ -139,11 +135,9 @@ def geocode_vs_known_coordinates(spark: SparkSession, tables_dir: str) -> DataFr
     known = R.with_address(R.with_quality(raw)).where(F.col("quality") == "ok").join(
         ok.select("address"), "address", "left_semi"
     )
-    mlat = grouped_median(known, ["address"], "lat", "median_lat")
-    mlng = grouped_median(known, ["address"], "lng", "median_lng").drop("n")
+    medians = grouped_medians(known, ["address"], {"lat": "median_lat", "lng": "median_lng"})
     return (
-        ok.join(mlat, "address")
-        .join(mlng, "address")
+        ok.join(medians, "address")
         .select(
             "address", "geo_lat", "geo_lng", "median_lat", "median_lng",
             F.col("n").alias("known_rows"),
@@ -378,6 +372,39 @@ def weather_range(spark: SparkSession, tables_dir: str, first: dt.date, last: dt
     return W.folder_range(_w(spark, tables_dir), first, last)
 
 
+# --- restaurants and weather over time ---------------------------------------
+
+
+def weather_at_past_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RW.weather_at_past_locations(_r(spark, tables_dir), _w(spark, tables_dir), _g(spark, tables_dir))
+
+
+def restaurant_interpolated_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RW.interpolated_temperature(_r(spark, tables_dir), _w(spark, tables_dir), _g(spark, tables_dir))
+
+
+def weather_report_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What changed in the July report since it was published on 1 August."""
+    return RW.report_revisions(
+        _r(spark, tables_dir), _w(spark, tables_dir), _g(spark, tables_dir),
+        dt.datetime(2023, 8, 1, tzinfo=dt.timezone.utc), "2023-07-30",
+    )
+
+
+def cell_temperature_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last two weeks of August, forecast from the season before them."""
+    return RW.temperature_forecast(
+        _r(spark, tables_dir), _w(spark, tables_dir), _g(spark, tables_dir), dt.date(2023, 8, 17)
+    )
+
+
+def rebuild_clean_weather_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The repaired weather tree, written to a new folder and read back."""
+    target = new_folder(spark, "weather-tree")
+    W.rebuild_tree(_w(spark, tables_dir), target)
+    return sinks.read_published_table(spark, f"{target}/tree", WEATHER_SCHEMA)
+
+
 # --- learned jobs ----------------------------------------------------------
 
 

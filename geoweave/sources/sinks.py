@@ -29,15 +29,15 @@ COMMIT_SCHEMA = T.StructType(
 )
 
 
-def write_by_cell(df: DataFrame, path: str, cell: str = "geohash") -> None:
-    """Replace ``path`` with ``df`` as Parquet, one folder per cell.
+def write_by_cell(df: DataFrame, path: str, cell: str | list[str] = "geohash") -> None:
+    """Replace ``path`` with ``df`` as Parquet, one folder per cell (or per value of other columns).
 
     Rows with a null cell go to the default partition folder. Rows are
     rebalanced by cell first so each cell is written by few tasks, while
     adaptive execution still splits a crowded cell across several tasks.
     """
     (
-        df.hint("rebalance", cell)
+        df.hint("rebalance", *([cell] if isinstance(cell, str) else cell))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(cell)
@@ -65,7 +65,7 @@ def new_run_id() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
-def publish_table(df: DataFrame, target: str, partition_by: str | None = None, run_id: str | None = None) -> str:
+def publish_table(df: DataFrame, target: str, partition_by: str | list[str] | None = None, run_id: str | None = None) -> str:
     """Write ``df`` as a new snapshot under ``target`` and commit it; returns the run id.
 
     The data goes to ``target/runs/<run_id>``; only after that write has
@@ -80,11 +80,16 @@ def publish_table(df: DataFrame, target: str, partition_by: str | None = None, r
         write_by_cell(df, data, partition_by)
     else:
         df.write.mode("overwrite").parquet(data)
+    commit_run(spark, target, run_id)
+    return run_id
+
+
+def commit_run(spark: SparkSession, target: str, run_id: str) -> None:
+    """Make a finished run the one that readers of ``target`` see."""
     commit = spark.createDataFrame(
         [(run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], COMMIT_SCHEMA
     )
-    commit.coalesce(1).write.mode("overwrite").json(f"{target}/commits/run_id={run_id}")
-    return run_id
+    commit.coalesce(1).write.mode("overwrite").json(f"{target.rstrip('/')}/commits/run_id={run_id}")
 
 
 def publish_snapshot(df: DataFrame, target: str, cell: str = "geohash", run_id: str | None = None) -> str:
