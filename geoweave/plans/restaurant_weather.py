@@ -145,7 +145,7 @@ def temperature_forecast(raw: DataFrame, obs: DataFrame, geocoder_log: DataFrame
     dates = F.sequence(first, F.lit(last_known + dt.timedelta(days=FORECAST_DAYS)))
     return (
         per_cell.where(F.col("dates") >= FORECAST_MIN_DATES)
-        .withColumn("wthr_date", F.explode(dates).cast("string"))
+        .withColumn("wthr_date", F.explode(F.transform(dates, lambda d: d.cast("string"))))
         .select(
             "geohash",
             "wthr_date",
