@@ -8,6 +8,7 @@ publish Parquet partitioned by cell.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,17 +26,19 @@ from geoweave.operators.cell_join import (
     bounded_cells,
     cell_inner_join,
     cell_left_join,
+    check_disjoint,
     distinct_cells,
     prefilter_to_cells,
+    unmatched_rows,
 )
-from geoweave.operators.geocoding import resolve_addresses
+from geoweave.operators.geocoding import LOOKUP_LOG_SCHEMA, geocode_addresses, resolve_addresses
 from geoweave.operators.spatial import adaptive_cells, connected_components, nearest, pairs_within
 from geoweave.plans import restaurants as R
 from geoweave.plans import weather as W
 from geoweave.session import stored
 from geoweave.sources import sinks
 from geoweave.sources.restaurant_csv import read_restaurant_drops
-from geoweave.sources.weather_tree import read_weather_tree
+from geoweave.sources.weather_tree import WEATHER_SCHEMA, read_weather_tree
 
 ENRICHED_SCHEMA = T.StructType(
     [
@@ -94,27 +97,70 @@ def enrichment_rows(raw: DataFrame, obs: DataFrame, geocoder_log: DataFrame) ->
     return enrich(prepare_restaurants(raw, geocoder_log), W.prepare_observations(obs))
 
 
+def publish_enriched(restaurants: DataFrame, observations: DataFrame, target: str) -> str:
+    """Join prepared restaurants to prepared observations and publish a snapshot; returns its run id.
+
+    The observations are read once: matched rows are written first, and their cell
+    folders then tell which restaurants found no reading.
+    """
+    check_disjoint(restaurants, observations, "geohash")
+    spark = restaurants.sparkSession
+    restaurants = stored(restaurants, "prepared-restaurants")
+    run_id = sinks.new_run_id()
+    data = f"{target.rstrip('/')}/runs/{run_id}"
+    matched = cell_inner_join(restaurants, prefilter_to_cells(observations, restaurants), "geohash")
+    sinks.write_by_cell(matched, data)
+    cells = bounded_cells(sinks.read_by_cell(spark, data, matched.schema))
+    sinks.append_by_cell(unmatched_rows(restaurants, observations, cells), data)
+    sinks.commit_run(spark, target, run_id)
+    return run_id
+
+
 def run_enrichment(
     spark: SparkSession,
     restaurant_drops: str,
     weather_root: str,
     geocoder_log: DataFrame,
     target: str,
+    all_columns: bool = False,
 ) -> str:
     """Run the whole job from files and publish a snapshot under ``target``.
 
     Reads the CSV drops by header, the weather tree with its folder columns,
     resolves each needed address once from the log, joins by cell and
     publishes Parquet partitioned by cell. Returns the committed run id.
+    ``all_columns`` passes on whatever columns the files have, beside those that the job needs.
     """
-    raw = read_restaurant_drops(spark, restaurant_drops)
-    obs = read_weather_tree(spark, weather_root)
-    return sinks.publish_snapshot(enrichment_rows(raw, obs, geocoder_log), target)
+    raw = read_restaurant_drops(spark, restaurant_drops, all_columns=all_columns)
+    obs = read_weather_tree(spark, weather_root, None if all_columns else WEATHER_SCHEMA)
+    restaurants = R.prepare(raw, resolve_addresses(geocoder_log), raw.columns)
+    return publish_enriched(restaurants, W.prepare_observations(obs, obs.columns), target)
+
+
+def run_enrichment_with_lookups(
+    spark: SparkSession,
+    restaurant_drops: str,
+    weather_root: str,
+    log_path: str,
+    transport: Callable[[str], tuple[int | None, str | None]],
+    target: str,
+    **lookup_options,
+) -> str:
+    """The whole job with live geocoding of addresses that the stored log does not resolve.
+
+    Replies are added to the log at ``log_path`` before they are used, so a rerun asks
+    only for what is still open. ``lookup_options`` go to ``geocode_addresses``.
+    """
+    log = spark.read.schema(LOOKUP_LOG_SCHEMA).parquet(log_path)
+    needed = R.addresses_needing_lookup(read_restaurant_drops(spark, restaurant_drops), resolve_addresses(log))
+    geocode_addresses(needed, transport, **lookup_options).write.mode("append").parquet(log_path)
+    log = spark.read.schema(LOOKUP_LOG_SCHEMA).parquet(log_path)
+    return run_enrichment(spark, restaurant_drops, weather_root, log, target)
 
 
-def read_enriched(spark: SparkSession, target: str) -> DataFrame:
+def read_enriched(spark: SparkSession, target: str, schema: T.StructType = ENRICHED_SCHEMA) -> DataFrame:
     """The latest committed enrichment output."""
-    return sinks.read_published(spark, target, ENRICHED_SCHEMA).select(*ENRICHED_COLUMNS)
+    return sinks.read_published(spark, target, schema).select(*schema.fieldNames())
 
 
 def rows_per_cell(df: DataFrame) -> DataFrame:

@@ -47,9 +47,9 @@ def batch_date(source_file="source_file"):
     return F.regexp_extract(c, r"batch=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
 
 
-def parsed(raw: DataFrame) -> DataFrame:
+def parsed(raw: DataFrame, columns: list[str] = RAW_COLUMNS) -> DataFrame:
     """Rows with lat/lng parsed to doubles and ``coord_status``."""
-    return with_parsed_coordinates(raw.select(*RAW_COLUMNS))
+    return with_parsed_coordinates(raw.select(*columns))
 
 
 def with_address(df: DataFrame) -> DataFrame:
@@ -145,13 +145,16 @@ def merge_into_master(master: DataFrame | None, drops: DataFrame) -> DataFrame:
     return latest_versions(rows)
 
 
-def prepare(rows: DataFrame, resolved: DataFrame) -> DataFrame:
+def prepare(rows: DataFrame, resolved: DataFrame, columns: list[str] = RAW_COLUMNS) -> DataFrame:
     """Parse coordinates, build the address, fill missing coordinates, add the cell.
 
     ``resolved`` is a one-row-per-address table (address, status, lat, lng).
-    Each missing coordinate is filled independently; present ones are kept.
+    Each missing coordinate is filled independently; present ones are kept. ``columns``
+    are those of ``rows`` to keep, lat and lng among them.
     """
-    p = with_address(parsed(rows)).drop("coord_status")
+    if taken := {"address", "geocoded", "geohash", "coord_status"} & set(columns):
+        raise ValueError(f"columns that this step adds are there already: {', '.join(sorted(taken))}")
+    p = with_address(parsed(rows, columns)).drop("coord_status")
     g = attach_geocoded(p, resolved)
     filled = g.withColumns(
         {
@@ -159,7 +162,7 @@ def prepare(rows: DataFrame, resolved: DataFrame) -> DataFrame:
             "lng": F.coalesce(F.col("lng"), F.get(F.col("geocoded"), 1)),
         }
     )
-    return with_geohash(filled, "lat", "lng").select(*RAW_COLUMNS, "address", "geocoded", "geohash")
+    return with_geohash(filled, "lat", "lng").select(*columns, "address", "geocoded", "geohash")
 
 
 def current(raw: DataFrame, resolved: DataFrame) -> DataFrame:

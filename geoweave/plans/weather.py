@@ -45,9 +45,12 @@ def weather_cells(obs: DataFrame) -> DataFrame:
     return with_geohash(obs, "lat", "lng").select("station", "lat", "lng", "wthr_date", "geohash")
 
 
-def prepare_observations(obs: DataFrame) -> DataFrame:
-    """Readings with lat/lng renamed weather_lat/weather_lng and their cell added."""
-    renamed = obs.select(*READING_COLUMNS).withColumnsRenamed({"lat": "weather_lat", "lng": "weather_lng"})
+def prepare_observations(obs: DataFrame, columns: list[str] = READING_COLUMNS) -> DataFrame:
+    """Readings with lat/lng named weather_lat/weather_lng and their cell added.
+
+    ``columns`` are those of ``obs`` to keep; points may bear either pair of names.
+    """
+    renamed = obs.select(*columns).withColumnsRenamed({"lat": "weather_lat", "lng": "weather_lng"})
     return with_geohash(renamed, "weather_lat", "weather_lng")
 
 

@@ -58,22 +58,27 @@ def csv_options(multiline: bool = True) -> dict[str, str]:
     }
 
 
-def rows_by_header(raw: DataFrame, base: str) -> DataFrame:
+def rows_by_header(raw: DataFrame, base: str, all_columns: bool = False) -> DataFrame:
     """Map positional text fields (``_c0..``, plus ``_file``) to named, typed columns.
 
     Each file's header row is recognised by its content: it holds the names of
     all required columns. Data rows take each value from the position
     their own file's header gives it. ``source_file`` is ``_file`` relative to ``base``.
+    With ``all_columns``, the columns are those that the headers name, unknown ones as text.
     """
-    names = [n for n, _ in RESTAURANT_COLUMNS]
     values = F.array(*[F.col(c) for c in raw.columns if c.startswith("_c")])
     is_header = F.size(F.array_intersect("_v", F.array(*map(F.lit, REQUIRED_COLUMNS)))) == len(REQUIRED_COLUMNS)
     staged = raw.select("_file", values.alias("_v")).withColumn("_is_header", is_header)
+    columns = RESTAURANT_COLUMNS
+    if all_columns:
+        named = {r[0] for r in staged.where("_is_header").select(F.explode("_v")).distinct().collect()} - {None, ""}
+        known = [c for c in RESTAURANT_COLUMNS if c[0] in named]
+        columns = known + [(n, T.StringType()) for n in sorted(named - {n for n, _ in known})]
     # One small row per file: the 1-based position of every column in that file's header.
     positions = (
         staged.where("_is_header")
         .dropDuplicates(["_file"])
-        .select("_file", *[F.nullif(F.array_position("_v", n), F.lit(0)).cast("int").alias(f"_p_{n}") for n in names])
+        .select("_file", *[F.nullif(F.array_position("_v", n), F.lit(0)).cast("int").alias(f"_p{i}") for i, (n, _) in enumerate(columns)])
     )
     headless = staged.groupBy("_file").agg(F.max("_is_header").alias("found")).where("not found").limit(10).collect()
     if headless:
@@ -81,13 +86,8 @@ def rows_by_header(raw: DataFrame, base: str) -> DataFrame:
         raise ValueError(f"no header with the columns {', '.join(REQUIRED_COLUMNS)} in: {files}")
     data = staged.where(~F.col("_is_header")).join(positions, "_file", "inner")
 
-    def by_name(name: str):
-        return F.element_at(F.col("_v"), F.col(f"_p_{name}"))
-
-    typed = [
-        (by_name(n) if t == T.StringType() else F.trim(by_name(n)).try_cast(t)).alias(n)
-        for n, t in RESTAURANT_COLUMNS
-    ]
+    found = [F.element_at("_v", F.col(f"_p{i}")) for i in range(len(columns))]
+    typed = [(v if t == T.StringType() else F.trim(v).try_cast(t)).alias(n) for v, (n, t) in zip(found, columns)]
     base = base.rstrip("/")
     local = F.regexp_replace(F.col("_file"), r"^file:(//)?", "")
     rel = F.when(local.startswith(base + "/"), F.substr(local, F.lit(len(base) + 2))).otherwise(
@@ -101,9 +101,12 @@ def read_restaurant_drops(
     root: str,
     relative_to: str | None = None,
     multiline: bool = True,
+    all_columns: bool = False,
 ) -> DataFrame:
     """Read every ``*.csv`` file under ``root`` into the restaurant schema plus ``source_file``.
 
+    ``all_columns`` keeps the columns that the files have instead.
+
     ``source_file`` is the file path relative to ``relative_to`` (default: the
     parent folder of ``root``), e.g. ``restaurant_csv/batch=2023-05-02/part-00000.csv``.
     """
@@ -119,7 +122,7 @@ def read_restaurant_drops(
         .csv(root)
         .withColumn("_file", F.col("_metadata.file_path"))
     )
-    return rows_by_header(raw, base)
+    return rows_by_header(raw, base, all_columns)
 
 
 def with_parsed_coordinates(df: DataFrame, keep_text: bool = False) -> DataFrame:

@@ -30,7 +30,7 @@ def geocoder_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_members(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Members of ZIP archives, as :func:`geoweave.sources.archives.scan_zip_archives` yields them."""
+    """Members of ZIP archives with their content."""
     return read_table(spark, tables_dir, "archive_members")
 
 
