@@ -40,6 +40,7 @@ DEPTH = 7
 TARGET_RECALL = 0.9999
 FEW = 8  # documents of a node that are all compared with each other at once
 BLOCK = 512
+BROADCAST_IDS = 1 << 22  # at about 24 bytes each
 _COLUMNS = 4096
 
 _random = np.random.Generator(np.random.PCG64(7))
@@ -128,7 +129,9 @@ def _sets(docs: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, docs: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
     """The pairs a < b whose whole shingle sets are similar enough, and the sets of all texts in pairs."""
     pairs = stored(pairs, "pairs")
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    involved = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "involved")
+    if involved.count() <= BROADCAST_IDS:  # then only texts in pairs leave their partition
+        involved = F.broadcast(involved)
     sets = stored(_sets(docs.join(involved, "doc_id")), "shingles")
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
