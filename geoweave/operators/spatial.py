@@ -51,6 +51,21 @@ def pairs_within(
 
 
 EARTH_AREA_KM2 = 510_065_622.0
+CROWD = 64
+LEAST_RADIUS_KM = 0.1
+
+
+def uncrowded_radius(points: DataFrame, cols: tuple[str, str], radius_km: float, growth: float = 4.0) -> float:
+    """``radius_km``, made smaller until no search cell of that size holds more than ``CROWD`` points.
+
+    Stops at ``LEAST_RADIUS_KM``, since points at the same place never part.
+    """
+    while radius_km > LEAST_RADIUS_KM:
+        cells = with_cube_cell(points, *cols, chord_for_arc_km(radius_km), "__c").groupBy("__cx", "__cy", "__cz").count()
+        if (cells.agg(F.max("count")).first()[0] or 0) <= CROWD:
+            break
+        radius_km = max(radius_km / growth, LEAST_RADIUS_KM)
+    return radius_km
 
 
 def nearest(
@@ -69,8 +84,8 @@ def nearest(
     settled, because its nearest partner must lie within ``r`` too. The rest
     try a radius ``growth`` times larger, up to half the Earth's circumference,
     which reaches every point. By default the first radius is twice the mean
-    spacing of the right points, so most rows settle in the first round with a
-    handful of candidates. Inputs and each round's leftovers are checkpointed
+    spacing of the right points, or less where they stand in clusters, so most rows
+    settle early with a bounded number of candidates. Inputs and each round's leftovers are checkpointed
     (the session's checkpoint folder must be set), and the search stops once
     no row is left. Ties go to the smallest ``right_key``. A left row finds no
     partner only when ``right`` is empty.
@@ -80,7 +95,7 @@ def nearest(
     pending = left.select(left_key, *left_cols).checkpoint()
     if first_radius_km is None:
         n = max(stations.count(), 1)
-        first_radius_km = 2.0 * (EARTH_AREA_KM2 / n) ** 0.5
+        first_radius_km = uncrowded_radius(stations, right_cols, min(2.0 * (EARTH_AREA_KM2 / n) ** 0.5, max_km), growth)
     results = []
     radius = first_radius_km
     while True:
