@@ -6,7 +6,8 @@ stays only in the document with the smallest id.
 
 A first pass marks line hashes in two Bloom filters (seen once, seen again). Only
 lines that the second filter suspects are shuffled, with their text, to confirm
-the repeat exactly and to find the first document.
+the repeat exactly and to find the first document. Rows of a very common line are
+dealt into parts, so that no task gets them all.
 
 Defined results: a null or empty text is one empty line; short lines always stay;
 a line repeated within one document only is no repeat; rows with the same id
@@ -27,6 +28,8 @@ from geoweave.llm import repeat_filter
 from geoweave.llm.storage import stored
 
 MIN_CHARS = 10
+PART_ROWS = 4096  # rows of one line that stay together
+MAX_COMMON = 10_000
 _SPACE = b" \t\n\v\f\r"
 _hash = xxhash.xxh3_64_intdigest
 
@@ -75,13 +78,23 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
                 )
 
     suspected = stored(docs.mapInArrow(suspects, "doc_id long, hash long, line binary"), "lines")
-    first = (
+    first = stored(
         suspected.groupBy("line")
-        .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-        .where("first_doc < last_doc")
+        .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.min("hash").alias("hash"), F.count("*").alias("n"))
+        .where("first_doc < last_doc"),
+        "repeated-lines",
+    )
+    # At most MAX_COMMON lines can each hold more than that part of all rows.
+    together = max(PART_ROWS, suspected.count() / MAX_COMMON)
+    parts = F.ceil(F.max("n") / together).alias("parts")
+    common = F.broadcast(first.where(F.col("n") > together).groupBy("hash").agg(parts))
+    n_parts = F.coalesce("parts", F.lit(1).cast("long"))
+    dealt = suspected.join(common, "hash", "left").withColumn("part", F.pmod(F.xxhash64("doc_id"), n_parts))
+    first = first.join(common, "hash", "left").select(
+        "line", "first_doc", F.explode(F.sequence(F.lit(0).cast("long"), n_parts - 1)).alias("part")
     )
     dropped = (
-        suspected.join(first, "line")
+        dealt.join(first, ["line", "part"])
         .where("doc_id > first_doc")
         .groupBy("doc_id")
         .agg(F.collect_set("hash").alias("dropped"))
