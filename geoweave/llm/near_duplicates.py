@@ -12,12 +12,13 @@ of each child, and a node with few documents links them all, so that the candida
 grow with the documents, not with the square of a group. Every candidate is verified on the
 whole shingle sets. Where a crowded node turns out to hold texts of several classes, these
 are compared with one another in blocks, so no link between classes is lost to the
-shortcut, and only the links found leave the comparison.
+shortcut, and only the links found leave the comparison. Once the classes are known, all texts
+of a class are compared in the same way to count the links of each; only the counts leave
+that comparison, so its output does not grow with the square of a class.
 
 Defined results: a text of fewer words than a shingle is one shingle; a text without
 words is alone in its class; ``class_id`` is the smallest id of the class; ``n_links`` counts
-the other documents that a verified comparison or equal shingles tie to the document
-directly; repeated rows are copies; extra columns are ignored.
+the other documents of the class that are similar enough to the document itself; repeated rows are copies; extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -143,6 +144,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, threshold: float) -> tuple[Data
 
 def _common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """[left, right]: the number of shingles that each two sets share."""
+    if not left or not right:
+        return np.zeros((len(left), len(right)), np.float32)
     (a, row_a), (b, row_b) = ((np.concatenate(x), np.repeat(np.arange(len(x)), [*map(len, x)])) for x in (left, right))
     shared = np.intersect1d(a, b)
     counts = np.zeros((len(left), len(right)), np.float32)
@@ -159,37 +162,68 @@ def _common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarra
     return counts
 
 
-def _links_across(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Links between texts of different classes below one crowded node.
+def _in_blocks(members: DataFrame, group: list[str], sets: DataFrame) -> DataFrame:
+    """The members of each group with their shingles, once for each ``pair`` of blocks they meet in.
 
-    A node's texts are dealt into blocks of bounded size. Each two blocks meet in one
-    group, which compares all their texts and returns only the links.
+    A group's texts are dealt into blocks of bounded size, and each two blocks meet once.
     """
-    mixed = members.groupBy("tree", "p0").agg(F.min("class_id").alias("lo"), F.max("class_id").alias("hi")).where("lo < hi")
-    members = stored(members.join(mixed.select("tree", "p0"), ["tree", "p0"]), "members")
     blocks = F.ceil(F.col("size") / BLOCK)
     dealt = members.withColumn("block", F.pmod(F.xxhash64("doc"), blocks)).withColumn(
         "other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
     )
-    pair = F.xxhash64("tree", "p0", F.least("block", "other"), F.greatest("block", "other"))
-    grouped = dealt.select(pair.alias("pair"), "block", "doc", "class_id").join(sets.withColumnRenamed("doc_id", "doc"), "doc")
+    pair = F.xxhash64(*group, F.least("block", "other"), F.greatest("block", "other"))
+    return dealt.withColumn("pair", pair).drop("size").join(sets.withColumnRenamed("doc_id", "doc"), "doc")
+
+
+def _similar(group: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows of either block of a pair, and [left, right]: whether the two texts are similar enough."""
+    block, other = (group.column(c).to_numpy() for c in ("block", "other"))
+    sets = [s.values.to_numpy() for s in group.column("shingles").combine_chunks()]
+    left, right = np.flatnonzero(block <= other), np.flatnonzero(block >= other)
+    common = _common_counts([sets[i] for i in left], [sets[i] for i in right])
+    size = np.array([*map(len, sets)])
+    return left, right, common >= threshold * (size[left][:, None] + size[right] - common)
+
+
+def _links_across(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links between texts of different classes below one crowded node."""
+    mixed = members.groupBy("tree", "p0").agg(F.min("class_id").alias("lo"), F.max("class_id").alias("hi")).where("lo < hi")
+    members = stored(members.join(mixed.select("tree", "p0"), ["tree", "p0"]), "members")
 
     def compare(group: pa.Table) -> pa.Table:
-        block, doc, label = (group.column(c).to_numpy() for c in ("block", "doc", "class_id"))
-        sets = [s.values.to_numpy() for s in group.column("shingles").combine_chunks()]
-        left = np.flatnonzero(block == block.min())
-        right = np.flatnonzero(block == block.max())
-        common = _common_counts([sets[i] for i in left], [sets[i] for i in right])
-        size = np.array([*map(len, sets)])
-        similar = common >= threshold * (size[left][:, None] + size[right] - common)
+        doc, label = (group.column(c).to_numpy() for c in ("doc", "class_id"))
+        left, right, similar = _similar(group, threshold)
         x, y = np.nonzero(similar & (label[left][:, None] != label[right]))
         a, b = doc[left[x]], doc[right[y]]
         return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
+    grouped = _in_blocks(members, ["tree", "p0"], sets).select("pair", "block", "other", "doc", "class_id", "shingles")
     found = grouped.groupBy("pair").applyInArrow(compare, "a long, b long")
     return stored(found.distinct(), "links")
 
 
+def _link_counts(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """doc_id and linked, the documents with other shingles that are similar enough to it.
+
+    ``members`` holds doc, class_id and copies of every text that has links.
+    """
+    sizes = members.groupBy("class_id").agg(F.count("*").alias("size"), F.sum("copies").alias("total"))
+    members = stored(members.join(sizes, "class_id"), "members")
+
+    def count(group: pa.Table) -> pa.Table:
+        doc, copies, block, other = (group.column(c).to_numpy() for c in ("doc", "copies", "block", "other"))
+        left, right, similar = _similar(group, threshold)
+        linked = similar @ copies[right]
+        if block[0] == other[0]:  # a block with itself, where each text also meets itself
+            return pa.table({"doc_id": doc, "linked": linked - copies})
+        return pa.table({"doc_id": doc[np.append(left, right)], "linked": np.append(linked, copies[left] @ similar)})
+
+    grouped = _in_blocks(members.where("size > 2"), ["class_id"], sets).select("pair", "block", "other", "doc", "copies", "shingles")
+    counted = grouped.groupBy("pair").applyInArrow(count, "doc_id long, linked long")
+    two = members.where("size = 2").select(F.col("doc").alias("doc_id"), (F.col("total") - F.col("copies")).alias("linked"))
+    return counted.groupBy("doc_id").agg(F.sum("linked").alias("linked")).union(two)
+
+
 def classes(links: DataFrame) -> DataFrame:
     """doc_id and class_id, the smallest id linked to it over any number of ``a, b`` links.
 
@@ -251,8 +285,7 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         found = classes(links)
 
     copies = texts.select(F.col("first_doc").alias("doc"), "copies")
-    ties = links.select(F.col("a").alias("doc_id"), F.col("b").alias("doc")).union(links.select("b", "a"))
-    degree = ties.join(copies, "doc").groupBy("doc_id").agg(F.sum("copies").alias("linked"))
+    degree = _link_counts(found.withColumnRenamed("doc_id", "doc").join(copies, "doc"), sets, threshold)
     known = (
         texts.select("key", "n", "copies", F.col("first_doc").alias("doc_id"))
         .join(found, "doc_id", "left")
