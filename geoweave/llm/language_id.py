@@ -29,7 +29,7 @@ from geoweave.llm import bytetext
 MAX_LABELLED = 40_000
 BUCKETS = 1 << 17
 SWITCH_PENALTY = 12.0
-LEAST_SHARE = 0.002  # of a script's words that a language must hold to be a candidate
+LEAST_SHARE = 0.002  # a language that uses a script less than this is no candidate for its words
 
 # Lead bytes of UTF-8 and the scripts they open: Latin 1, Greek 2, Cyrillic 3, Hebrew and
 # Arabic 4, Indic and other South Asian 5, Han and kana 6, Hangul 7, all else 8.
@@ -98,8 +98,12 @@ def learn(labelled: DataFrame) -> Model | None:
     grams, scripts = counts[:BUCKETS], counts[BUCKETS:]
     weights = np.log((grams + 0.5) / (grams.sum(0) + 0.5 * BUCKETS))
     weights -= weights.mean(1, keepdims=True)  # what all languages share decides nothing
-    share = scripts / np.maximum(scripts.sum(1, keepdims=True), 1)
-    allowed = np.where((share >= LEAST_SHARE) | (scripts.sum(1, keepdims=True) == 0), 0, -1e3)
+    # A language may hold few of a script's words only because it is rare, so its own use of the script
+    # counts too, beside that of the language that uses it most. Half a word more keeps short samples from ruling any out.
+    held = scripts >= LEAST_SHARE * scripts.sum(1, keepdims=True)
+    size = np.maximum(scripts.sum(0), 1)
+    used = (scripts + 0.5) / size >= LEAST_SHARE * (scripts / size).max(1, keepdims=True)
+    allowed = np.where(held | used, 0, -1e3)
     return Model([r.lang for r in rows], weights.astype(np.float32), allowed.astype(np.float32))
 
 
