@@ -6,8 +6,8 @@ covering: a rule grows by the threshold that best separates the rows it still
 covers, is pruned on rows set aside, and the rows it covers leave the search.
 ``verdict`` turns the list into one conditional column.
 
-All counting is done on a table of distinct threshold bins, which has a bounded
-number of rows whatever the number of labelled texts.
+All counting is done on a table of distinct threshold bins. It can grow with the labelled
+texts, so it stays partitioned, and only sums by feature and bin leave it.
 
 Defined results: a null text has no words; texts without words get shares of 0;
 labels without a matching text, null labels and repeated labels (each counts once
@@ -166,7 +166,7 @@ def learn_rules(labelled: DataFrame, features: list[str] | None = None, held_out
         .groupBy(*edges, "held")
         .agg(F.sum(1 - F.col("quality")).alias("bad"), F.sum("quality").alias("good"), *ranges),
         "bins",
-    ).coalesce(1)
+    )
     rules: list[Rule] = []
     while len(rules) < MAX_RULES:
         rule: Rule = ()
