@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from geoweave.llm import (
     decontamination,
+    fingerprint_groups as fingerprints,
     language_id,
     language_model,
     line_dedup,
@@ -91,3 +92,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main language of every document and its share of the text."""
     found = language_id.identified_documents(_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "held_out", "lang_pred", "score", F.size("spans").alias("n_spans"))
+
+
+def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fingerprint of every document, and the group of documents it reaches over small differences."""
+    return fingerprints.fingerprint_groups(_table(spark, tables_dir, "documents"))
