@@ -41,12 +41,12 @@ from geoweave.llm.storage import new_folder
 
 LENGTH = 2048
 ROWS_PER_BATCH = 256
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 600_000  # at about 200 bytes each
 MANIFEST = "part long, file string, n_tokens long, n_docs long"
 
 # Words that the normaliser only lower-cases and the pre-tokeniser leaves whole,
 # with at most one mark behind them. Everything else takes the full encoder.
-_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)")
+_PLAIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+")
 # Byte-level vocabularies write bytes without a printable Latin-1 character as U+0100 and up.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTE_CHARS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
@@ -56,36 +56,51 @@ class WordEncoder:
     """Encodes texts word by word, remembering the ids of recent words.
 
     For tokenizers that drop white space and never merge across it, a text's ids
-    are those of its words in order, so a word met again costs one lookup.
+    are those of its words in order, so a word met again costs one lookup. Once ``WORDS_KEPT``
+    words are known, those not met since the last such moment are forgotten.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenize = self.tokenizer.model.tokenize
         self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+        self.marks = {m.encode(): self._packed(self.tokenize(m)) for m in ".,;:!?"} | {b"": b""}
+
+    def _packed(self, tokens: list) -> bytes:
+        return array("H" if self.dtype is np.uint16 else "I", [t.id for t in tokens]).tobytes()
 
     def _ids(self, word: bytes) -> bytes:
-        text = word.decode("utf-8", "replace")
-        if plain := _PLAIN.fullmatch(text):
-            parts = [plain[1].lower().encode().decode("latin-1").translate(_BYTE_CHARS), *plain[2]]
-            ids = [token.id for part in parts for token in self.tokenizer.model.tokenize(part)]
-        else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        core, mark = (word[:-1], word[-1:]) if word[-1:] in self.marks else (word, b"")
+        if core.isalpha():  # ASCII letters only
+            if (plain := core.lower()) != word:  # often met before without the mark or in lower case
+                return self._of(plain) + self.marks[mark]
+            return self._packed(self.tokenize(plain.decode()))
+        if _PLAIN.fullmatch(text := core.decode("utf-8", "replace")):
+            return self._packed(self.tokenize(text.lower().encode().decode("latin-1").translate(_BYTE_CHARS))) + self.marks[mark]
+        ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
         return array("H" if self.dtype is np.uint16 else "I", ids).tobytes()
 
+    def _of(self, word: bytes) -> bytes:
+        ids = self.known.get(word) or self.older.get(word) or self._ids(word)
+        self.known[word] = ids
+        return ids
+
     def encode(self, text: bytes) -> bytes:
         words = text.split()
         known = self.known
         try:
             return b"".join([known[w] for w in words])
         except KeyError:
-            if len(known) > WORDS_KEPT:
-                known.clear()
+            if len(known) > WORDS_KEPT // 2:
+                self.older, self.known = known, {}
+                known = self.known
             for w in words:
                 if w not in known:
-                    known[w] = self._ids(w)
+                    self._of(w)
             return b"".join([known[w] for w in words])
 
 
