@@ -124,8 +124,7 @@ LOOKUP_LOG_SCHEMA = T.StructType(
     ]
 )
 
-# Replies worth another attempt: no reply, rate limiting, server errors, non-JSON bodies.
-RETRY_HTTP = frozenset({429, 500, 502, 503, 504})
+TOO_MANY_REQUESTS = 429
 
 
 class HttpTransport:
@@ -149,13 +148,22 @@ class HttpTransport:
             with urllib.request.urlopen(f"{self.endpoint}?{query}", timeout=self.timeout_s) as r:
                 return r.status, r.read().decode("utf-8", "replace")
         except urllib.error.HTTPError as e:
-            return e.code, e.read().decode("utf-8", "replace")  # errors explain themselves in the body
+            return e.code, _error_text(e)
         except Exception:
             return None, None
 
 
+def _error_text(error: urllib.error.HTTPError) -> str | None:
+    """What an error reply says, or None if it breaks off or times out."""
+    try:
+        return error.read().decode("utf-8", "replace")
+    except Exception:
+        return None
+
+
 def _needs_retry(http_status: int | None, body: str | None) -> bool:
-    if http_status is None or http_status in RETRY_HTTP:
+    """Whether another attempt may help: after no reply, rate limiting, server errors and bodies that are not JSON."""
+    if http_status is None or http_status == TOO_MANY_REQUESTS or http_status >= 500:
         return True
     if 200 <= http_status < 300:
         try:
@@ -174,11 +182,15 @@ def lookup_with_retry(
 ) -> list[tuple]:
     """Call ``transport`` up to ``max_attempts`` times, waiting backoff_s * attempt between
     tries; returns one log tuple per attempt. Only transient failures are retried:
-    a definite answer (even a low-confidence one) ends the lookup."""
+    a definite answer (even a low-confidence one) ends the lookup. A transport that
+    raises counts as no reply, so that no address can stop the job."""
     log = []
     for attempt in range(1, max_attempts + 1):
         at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        status, body = transport(address)
+        try:
+            status, body = transport(address)
+        except Exception:
+            status, body = None, None
         log.append((address, attempt, at, status, body))
         if not _needs_retry(status, body) or attempt == max_attempts:
             break

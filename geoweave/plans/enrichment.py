@@ -8,6 +8,7 @@ publish Parquet partitioned by cell.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,7 +37,7 @@ from geoweave.operators.spatial import adaptive_cells, connected_components, nea
 from geoweave.plans import restaurants as R
 from geoweave.plans import weather as W
 from geoweave.session import stored
-from geoweave.sources import sinks
+from geoweave.sources import part_tables, sinks
 from geoweave.sources.restaurant_csv import read_restaurant_drops
 from geoweave.sources.weather_tree import WEATHER_SCHEMA, read_weather_tree
 
@@ -214,23 +215,76 @@ def incremental_rows(raw: DataFrame, obs: DataFrame, geocoder_log: DataFrame, cu
     return cell_inner_join(prepare_restaurants(raw, geocoder_log), new_obs, "geohash").select(*ENRICHED_COLUMNS)
 
 
-def append_increment(spark: SparkSession, rows: DataFrame, target: str, cutoff: dt.datetime) -> None:
-    """Append rows to a cell-partitioned output and record the cutoff they cover.
+def append_increment(spark: SparkSession, rows: DataFrame, target: str, cutoff: dt.datetime) -> str:
+    """Append rows to the enriched output kept by increments, and record the cutoff they cover; returns the run id.
 
     ``cutoff`` is the latest ``loaded_at`` among the readings the rows were made
-    from. Existing files are never rewritten. The cutoff log lets the next run start
-    after the largest recorded cutoff, so it adds nothing twice.
+    from. Existing files are never rewritten. Rows and cutoff are committed by one record, so a run that
+    stops at any point adds neither, and the next run starts after the last cutoff whose rows are there.
     """
-    sinks.append_by_cell(rows, f"{target.rstrip('/')}/data")
-    marks = spark.createDataFrame([(cutoff,)], "cutoff timestamp")
-    marks.coalesce(1).write.mode("append").parquet(f"{target.rstrip('/')}/cutoffs")
+    run_id = sinks.new_run_id()
+    part_tables.publish(spark, target, run_id, [part_tables.write_parts(rows, target, "enriched", "geohash", run_id)], cutoff=cutoff)
+    return run_id
+
+
+def read_maintained(spark: SparkSession, target: str) -> DataFrame:
+    """The enriched output as the last complete increment or delivery left it."""
+    return part_tables.read_parts(spark, target, "enriched", ENRICHED_SCHEMA, "geohash")
+
 
+def update_enriched(spark: SparkSession, target: str, drops: DataFrame, obs: DataFrame, geocoder_log: DataFrame) -> str | None:
+    """Take a delivery into the enriched output of current restaurants and current readings.
 
-def last_cutoff(spark: SparkSession, target: str) -> dt.datetime | None:
-    """The latest cutoff recorded by :func:`append_increment`, if any."""
-    path = f"{target.rstrip('/')}/cutoffs"
-    marks = sinks.if_present(lambda: spark.read.schema("cutoff timestamp").parquet(path))
-    return None if marks is None else marks.agg(F.max("cutoff")).first()[0]
+    ``drops`` and ``obs`` hold the delivery's restaurant rows and readings, ``geocoder_log`` the whole
+    log so far. The target also keeps the current restaurants and readings themselves, so a delivery is
+    compared with these alone. Only cells whose restaurants or readings change are joined
+    and written again. All of it is published by one commit: a run that stops can run
+    again, and readers see a delivery whole or not at all. Returns the run id, or None if nothing changed.
+    """
+    run_id = sinks.new_run_id()
+
+    def known(name: str, like: DataFrame, by: str, only: DataFrame | None = None) -> DataFrame:
+        return part_tables.read_parts(spark, target, name, like.schema, by, only)
+
+    def of(rows: DataFrame, by: str, parts: DataFrame, how: str = "left_semi") -> DataFrame:
+        return rows.join(parts, part_tables.part_name(by) == parts["part"], how)
+
+    # Restaurants are few beside readings: all current ones are prepared again, as an address may have been resolved.
+    delivered = R.with_bucket(drops.select(*R.RAW_COLUMNS))
+    old_master = known("master", delivered, "bucket")
+    master = stored(R.with_bucket(R.merge_into_master(old_master, delivered)), "master")
+    prepared = stored(R.with_bucket(R.prepare(master, resolve_addresses(geocoder_log))), "prepared")
+    old_prepared = known("restaurants", prepared, "bucket")
+
+    # A reading's shelf follows from its key, so a delivery can only touch the shelves of its own readings.
+    arrived = stored(W.with_shelf(obs), "arrived")
+    old_readings = known("readings", arrived, "shelf", arrived.select(F.col("shelf").alias("part")))
+    readings = stored(W.with_shelf(W.merge_readings(old_readings, arrived)), "readings")
+
+    def changed(old: DataFrame, new: DataFrame, by: str) -> DataFrame:
+        return stored(part_tables.changed_parts(old, new, by), "changed")
+
+    corrected = part_tables.changed_parts(old_readings, readings, "geohash")
+    inhabited = prepared.select(part_tables.part_name("geohash").alias("part"))
+    moved = part_tables.changed_parts(old_prepared, prepared, "geohash")
+    cells = stored(moved.union(corrected.join(inhabited, "part", "left_semi")).distinct(), "cells")
+    shelves = changed(old_readings, readings, "shelf")
+    tables = [
+        ("master", master, "bucket", changed(old_master, master, "bucket")),
+        ("restaurants", prepared, "bucket", changed(old_prepared, prepared, "bucket")),
+        ("readings", readings, "shelf", shelves),
+    ]
+    if cells.isEmpty() and all(parts.isEmpty() for *_, parts in tables):
+        return None
+
+    others = of(known("readings", arrived, "shelf"), "shelf", shelves, "left_anti")
+    weather = W.prepare_observations(of(of(readings, "shelf", shelves).unionByName(others), "geohash", cells))
+    enriched = enrich(of(prepared, "geohash", cells).drop("bucket"), weather)
+    written = [part_tables.write_parts(of(rows, by, parts), target, name, by, run_id) for name, rows, by, parts in tables]
+    written.append(part_tables.write_parts(enriched, target, "enriched", "geohash", run_id))
+    replaced = [parts.select(F.lit(name).alias("name"), "part") for name, _, _, parts in [*tables, ("enriched", None, None, cells)]]
+    part_tables.publish(spark, target, run_id, written, functools.reduce(DataFrame.union, replaced))
+    return run_id
 
 
 # ---------------------------------------------------------------------------

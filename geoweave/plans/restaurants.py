@@ -133,6 +133,11 @@ def latest_versions(raw: DataFrame) -> DataFrame:
     return latest_per_key(raw.select(*RAW_COLUMNS), ["id"], [batch_date(), F.col("source_file")])
 
 
+def with_bucket(rows: DataFrame, buckets: int = 64) -> DataFrame:
+    """``rows`` with a ``bucket`` by id, for tables that change a few buckets at a time."""
+    return rows.withColumn("bucket", F.pmod("id", F.lit(buckets)).cast("int"))
+
+
 def merge_into_master(master: DataFrame | None, drops: DataFrame) -> DataFrame:
     """Upsert drops into a master table keyed by id, the latest batch winning.
 

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoweave.functions.geohash import valid_point, with_geohash
 from geoweave.operators.versions import latest_per_key, repeated_rows
+from geoweave.sources import part_tables
 from geoweave.sources.sinks import publish_table
 from geoweave.sources.weather_tree import folder_date, folder_date_text
 
@@ -54,6 +55,16 @@ def prepare_observations(obs: DataFrame, columns: list[str] = READING_COLUMNS) -
     return with_geohash(renamed, "weather_lat", "weather_lng")
 
 
+def with_shelf(obs: DataFrame, shelves: int = 16) -> DataFrame:
+    """Readings that have a cell, with it and the ``shelf`` where a maintained table keeps them.
+
+    A shelf holds one month of some cells, so a delivery of recent readings leaves older months alone.
+    """
+    month = F.coalesce(F.date_format(F.try_to_date("wthr_date", "yyyy-MM-dd"), "yyyyMM"), F.lit("0"))
+    placed = with_geohash(obs.select(*READING_COLUMNS), "lat", "lng").where(F.col("geohash").isNotNull())
+    return placed.withColumn("shelf", F.concat_ws("-", month, F.pmod(F.xxhash64("geohash"), F.lit(shelves))))
+
+
 def coordinate_quarantine(obs: DataFrame) -> DataFrame:
     """Readings whose coordinates cannot give a cell, with the reason."""
     lat, lng = F.col("lat"), F.col("lng")
@@ -120,6 +131,12 @@ def merge_readings(table: DataFrame | None, new: DataFrame) -> DataFrame:
     return latest_readings(rows)
 
 
+def upsert_readings(spark: SparkSession, obs: DataFrame, table: str) -> str | None:
+    """Merge readings into the table of current readings; only changed buckets of keys are written again."""
+    rows = obs.select(*READING_COLUMNS)
+    return part_tables.merge_by_key(spark, table, "readings", rows, ["station", "wthr_date", "lat", "lng"], merge_readings)
+
+
 def repaired_readings(obs: DataFrame) -> DataFrame:
     """One current reading per station, reading date and point, filed under its own date.
 
@@ -152,8 +169,11 @@ def rebuild_tree(obs: DataFrame, target: str) -> str:
 
 
 def late_rows(obs: DataFrame) -> DataFrame:
-    """Per folder day: rows, rows landing two or more days late, and the longest delay."""
-    midnight = F.make_timestamp(
+    """Per folder day: rows, rows landing two or more days late, and the longest delay.
+
+    A folder whose numbers are no date has no late rows and no delay.
+    """
+    midnight = F.try_make_timestamp(
         F.col("year"), F.col("month"), F.col("day"), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")
     )
     delay_s = F.unix_micros(F.col("loaded_at")) - F.unix_micros(midnight)

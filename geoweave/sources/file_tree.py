@@ -12,38 +12,55 @@ A listing is a DataFrame of ``path`` (relative to the tree root), ``size`` and
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geoweave.session import stored
+from geoweave.sources.stores import file_system, qualified
+
 SMALL_FILE_BYTES = 1_048_576
 TARGET_FILE_BYTES = 134_217_728
+_BATCH_ROWS = 10_000
 
 
 def list_tree(spark: SparkSession, root: str) -> DataFrame:
-    """List the data files under ``root`` with Spark's file source.
+    """Every file at any depth below ``root``, hidden and empty ones included.
 
-    Spark's file sources skip names starting with ``.`` or ``_`` and return no
-    row for zero-byte files, so this listing shows what a reader would open.
-    Only metadata columns are selected, so file contents are never read.
+    Spark's own file sources leave out names starting with ``.`` or ``_`` and empty files, so
+    executors ask the storage itself. Folders of one level are listed in parallel, then those below
+    them. No file is opened. A folder that cannot be listed fails the job.
     """
-    root = root.rstrip("/")
-    listed = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select("path", "length", "modificationTime")
-    )
-    rel = F.regexp_extract(F.col("path"), r"^(?:file:)?/*" + _escape(root.lstrip("/")) + "/(.*)$", 1)
-    return listed.select(
-        rel.alias("path"), F.col("length").alias("size"), F.col("modificationTime").alias("modified_at")
-    )
-
-
-def _escape(text: str) -> str:
-    out = []
-    for ch in text:
-        out.append("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch)
-    return "".join(out)
+    top = qualified(spark, root)
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import pyarrow.fs as pafs
+
+        store, base = file_system(top)
+        for batch in batches:
+            for folder in batch.column("path").to_pylist():
+                found = store.get_file_info(pafs.FileSelector(f"{base.rstrip('/')}/{folder}"))
+                for at in range(0, len(found), _BATCH_ROWS):
+                    part = found[at : at + _BATCH_ROWS]
+                    yield pa.record_batch(
+                        {
+                            "path": pa.array([folder + f.base_name for f in part], pa.string()),
+                            "size": pa.array([f.size for f in part], pa.int64()),
+                            "modified_at": pa.array([f.mtime for f in part], pa.timestamp("us", "UTC")),
+                            "is_folder": [f.type == pafs.FileType.Directory for f in part],
+                        }
+                    )
+
+    folders, files = spark.createDataFrame([("",)], "path string"), []
+    while not folders.isEmpty():
+        listed = folders.repartition("path").mapInArrow(entries, "path string, size long, modified_at timestamp, is_folder boolean")
+        listed = stored(listed, "listing")
+        files.append(listed.where("not is_folder").drop("is_folder"))
+        folders = listed.where("is_folder").select(F.concat("path", F.lit("/")).alias("path"))
+    return functools.reduce(DataFrame.union, files)
 
 
 def _folders(path: Column) -> Column:
@@ -95,19 +112,20 @@ def day_inventory(listing: DataFrame) -> DataFrame:
     )
 
 
-def file_anomalies(listing: DataFrame) -> DataFrame:
-    """Files the inventory ignores, with the first reason that applies."""
+def judged_files(listing: DataFrame) -> DataFrame:
+    """Every file with the day that it feeds, or else the first ``reason`` why the inventory ignores it."""
     reason = (
         F.when(F.col("hidden"), F.lit("hidden"))
         .when(~F.col("is_parquet"), F.lit("not_parquet"))
         .when(~_day_known(), F.lit("no_day"))
     )
-    return (
-        with_file_day(listing)
-        .withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
-        .select("path", "size", "reason")
-    )
+    judged = with_file_day(listing).withColumn("reason", reason)
+    return judged.select("path", "size", "reason", *(F.when(F.col("reason").isNull(), F.col(c)).alias(c) for c in ("year", "month", "day")))
+
+
+def file_anomalies(listing: DataFrame) -> DataFrame:
+    """Files the inventory ignores, with the first reason that applies."""
+    return judged_files(listing).where(F.col("reason").isNotNull()).select("path", "size", "reason")
 
 
 def small_file_plan(

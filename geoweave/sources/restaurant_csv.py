@@ -2,9 +2,9 @@
 
 Drops arrive as ``<root>/batch=YYYY-MM-DD/part-NNNNN.csv``, each file with its own
 header line. Headers may list the columns in any order, so the reader never
-trusts positions: every field is read as text, each file's header row is found
-by its content, and values are picked by name. Types are then applied with
-``try_cast`` from an explicit schema; nothing is inferred.
+trusts positions: executors read the first line of each file, files with the same header
+are read together by Spark's CSV source, and values are picked by name. Types are then applied with
+``try_cast`` from an explicit schema; nothing is inferred, and each file is parsed once.
 
 A header must name ``REQUIRED_COLUMNS``. Other expected columns that it lacks are
 null, and further columns are left out. A file without such a header stops the
@@ -13,11 +13,19 @@ job with an error that names it. Quoted values may hold line breaks and doubled
 
 from __future__ import annotations
 
+import csv
+import functools
+import io
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geoweave.functions.coordinates import coordinate_status, parse_coordinate
+from geoweave.sources.stores import file_system
 
 # Columns of a restaurant drop with their types; lat and lng stay text until parsed.
 RESTAURANT_COLUMNS = [
@@ -37,20 +45,10 @@ REQUIRED_COLUMNS = ("city", "country", "lat", "lng")
 _NULL_SENTINEL = "\u0000"
 
 
-def positional_schema(width: int) -> T.StructType:
-    return T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
-
-
-# For streams, whose schema is fixed before any file is seen.
-POSITIONAL_SCHEMA = positional_schema(128)
-
-
-def csv_options(multiline: bool = True) -> dict[str, str]:
-    """Options for reading drops positionally as text (header lines included)."""
+def _options(multiline: bool) -> dict[str, str]:
     return {
-        "header": "false",
-        "recursiveFileLookup": "true",
-        "pathGlobFilter": "*.csv",
+        "header": "true",
+        "enforceSchema": "true",
         "nullValue": _NULL_SENTINEL,
         "multiLine": str(multiline).lower(),
         "escape": '"',
@@ -58,42 +56,61 @@ def csv_options(multiline: bool = True) -> dict[str, str]:
     }
 
 
-def rows_by_header(raw: DataFrame, base: str, all_columns: bool = False) -> DataFrame:
-    """Map positional text fields (``_c0..``, plus ``_file``) to named, typed columns.
+def file_headers(files: DataFrame) -> dict[tuple[str, ...], list[str]]:
+    """The files (column ``path``) by their header, read from the first line of each.
+
+    The driver gets one path for each file, as it does for any read of files.
+    """
+
+    def first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            paths, headers = batch.column("path").to_pylist(), []
+            for path in paths:
+                store, name = file_system(path)
+                with store.open_input_stream(name) as stream, io.TextIOWrapper(stream, "utf-8-sig", "replace", newline="") as text:
+                    headers.append(next(filter(None, csv.reader(text)), []))
+            yield pa.record_batch({"path": paths, "header": pa.array(headers, pa.list_(pa.string()))})
+
+    found = files.select("path").mapInArrow(first_lines, "path string, header array<string>")
+    groups = found.groupBy("header").agg(F.sort_array(F.collect_list("path")).alias("paths")).collect()
+    headless = [p for g in groups if not set(REQUIRED_COLUMNS) <= set(g.header) for p in g.paths]
+    if headless:
+        raise ValueError(f"no header with the columns {', '.join(REQUIRED_COLUMNS)} in: {', '.join(headless[:10])}")
+    return {tuple(g.header): g.paths for g in groups}
+
+
+def read_drop_files(files: DataFrame, base: str, multiline: bool = True, all_columns: bool = False) -> DataFrame:
+    """The rows of the CSV files that ``files`` lists in its column ``path``.
 
-    Each file's header row is recognised by its content: it holds the names of
-    all required columns. Data rows take each value from the position
-    their own file's header gives it. ``source_file`` is ``_file`` relative to ``base``.
-    With ``all_columns``, the columns are those that the headers name, unknown ones as text.
+    ``source_file`` is a file's path relative to ``base``. With ``all_columns``, the columns are
+    those that the headers name, unknown ones as text.
     """
-    values = F.array(*[F.col(c) for c in raw.columns if c.startswith("_c")])
-    is_header = F.size(F.array_intersect("_v", F.array(*map(F.lit, REQUIRED_COLUMNS)))) == len(REQUIRED_COLUMNS)
-    staged = raw.select("_file", values.alias("_v")).withColumn("_is_header", is_header)
+    spark = files.sparkSession
+    by_header = file_headers(files)
     columns = RESTAURANT_COLUMNS
     if all_columns:
-        named = {r[0] for r in staged.where("_is_header").select(F.explode("_v")).distinct().collect()} - {None, ""}
+        named = {name for header in by_header for name in header} - {""}
         known = [c for c in RESTAURANT_COLUMNS if c[0] in named]
         columns = known + [(n, T.StringType()) for n in sorted(named - {n for n, _ in known})]
-    # One small row per file: the 1-based position of every column in that file's header.
-    positions = (
-        staged.where("_is_header")
-        .dropDuplicates(["_file"])
-        .select("_file", *[F.nullif(F.array_position("_v", n), F.lit(0)).cast("int").alias(f"_p{i}") for i, (n, _) in enumerate(columns)])
-    )
-    headless = staged.groupBy("_file").agg(F.max("_is_header").alias("found")).where("not found").limit(10).collect()
-    if headless:
-        files = ", ".join(r["_file"] for r in headless)
-        raise ValueError(f"no header with the columns {', '.join(REQUIRED_COLUMNS)} in: {files}")
-    data = staged.where(~F.col("_is_header")).join(positions, "_file", "inner")
-
-    found = [F.element_at("_v", F.col(f"_p{i}")) for i in range(len(columns))]
-    typed = [(v if t == T.StringType() else F.trim(v).try_cast(t)).alias(n) for v, (n, t) in zip(found, columns)]
     base = base.rstrip("/")
-    local = F.regexp_replace(F.col("_file"), r"^file:(//)?", "")
-    rel = F.when(local.startswith(base + "/"), F.substr(local, F.lit(len(base) + 2))).otherwise(
-        F.col("_file")
-    )
-    return data.select(*typed, rel.alias("source_file"))
+    path = F.col("_metadata.file_path")
+    local = F.regexp_replace(path, r"^file:(//)?", "")
+    source = F.when(local.startswith(base + "/"), F.substr(local, F.lit(len(base) + 2))).otherwise(path)
+
+    groups = []
+    for header, paths in sorted(by_header.items()):
+        schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))])
+        literal = [re.sub(r"([\\\[\]{}*?])", r"\\\1", p) for p in paths]  # no name is a pattern
+        rows = spark.read.schema(schema).options(**_options(multiline)).csv(literal)
+        picked = []
+        for name, kind in columns:
+            value = F.col(f"_c{header.index(name)}") if name in header else F.lit(None).cast("string")
+            picked.append((value if kind == T.StringType() else F.trim(value).try_cast(kind)).alias(name))
+        groups.append(rows.select(*picked, source.alias("source_file")))
+    if not groups:
+        schema = T.StructType([T.StructField(n, t) for n, t in columns] + [T.StructField("source_file", T.StringType())])
+        return spark.createDataFrame([], schema)
+    return functools.reduce(DataFrame.union, groups)
 
 
 def read_restaurant_drops(
@@ -108,21 +125,12 @@ def read_restaurant_drops(
     ``all_columns`` keeps the columns that the files have instead.
 
     ``source_file`` is the file path relative to ``relative_to`` (default: the
-    parent folder of ``root``), e.g. ``restaurant_csv/batch=2023-05-02/part-00000.csv``.
+    parent folder of ``root``), e.g. ``restaurant_csv/batch=2023-05-02/part-00000.csv``. With
+    ``multiline`` off, no value may hold a line break, and large files are split over tasks.
     """
     root = root.rstrip("/")
-    base = relative_to or root.rsplit("/", 1)[0]
-    # Commas in the header lines bound the number of columns.
-    lines = spark.read.options(recursiveFileLookup="true", pathGlobFilter="*.csv").text(root)
-    headers = lines.where(" and ".join(f"contains(value, '{c}')" for c in REQUIRED_COLUMNS))
-    width = headers.agg(F.max(F.size(F.split("value", ",")))).first()[0] or len(RESTAURANT_COLUMNS)
-    raw = (
-        spark.read.schema(positional_schema(width))
-        .options(**csv_options(multiline))
-        .csv(root)
-        .withColumn("_file", F.col("_metadata.file_path"))
-    )
-    return rows_by_header(raw, base, all_columns)
+    listed = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter="*.csv").load(root)
+    return read_drop_files(listed.select("path"), relative_to or root.rsplit("/", 1)[0], multiline, all_columns)
 
 
 def with_parsed_coordinates(df: DataFrame, keep_text: bool = False) -> DataFrame:

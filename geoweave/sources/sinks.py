@@ -25,6 +25,7 @@ COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.StringType()),
         T.StructField("committed_at", T.TimestampType()),
+        T.StructField("cutoff", T.TimestampType()),
     ]
 )
 
@@ -84,10 +85,13 @@ def publish_table(df: DataFrame, target: str, partition_by: str | list[str] | No
     return run_id
 
 
-def commit_run(spark: SparkSession, target: str, run_id: str) -> None:
-    """Make a finished run the one that readers of ``target`` see."""
+def commit_run(spark: SparkSession, target: str, run_id: str, cutoff: dt.datetime | None = None) -> None:
+    """Make a finished run the one that readers of ``target`` see.
+
+    ``cutoff`` says up to when the run's inputs count as taken in.
+    """
     commit = spark.createDataFrame(
-        [(run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], COMMIT_SCHEMA
+        [(run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), cutoff)], COMMIT_SCHEMA
     )
     commit.coalesce(1).write.mode("overwrite").json(f"{target.rstrip('/')}/commits/run_id={run_id}")
 
@@ -120,6 +124,12 @@ def latest_commit(spark: SparkSession, target: str) -> str | None:
     return row["run_id"] if row else None
 
 
+def last_cutoff(spark: SparkSession, target: str) -> dt.datetime | None:
+    """The latest cutoff that a committed run recorded, if any."""
+    commits = if_present(lambda: spark.read.schema(COMMIT_SCHEMA).json(f"{target.rstrip('/')}/commits"))
+    return None if commits is None else commits.agg(F.max("cutoff")).first()[0]
+
+
 def read_published(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
     """The newest committed snapshot under ``target``."""
     run_id = latest_commit(spark, target)

@@ -3,20 +3,19 @@
 Each micro-batch holds the rows of newly arrived drop files. It is merged
 into the master table with the rules of
 :func:`geoweave.plans.restaurants.latest_versions` (latest batch date, then the
-greatest source file) and the result is published as a new snapshot. The
+greatest source file); only the buckets of ids that change are written again. The
 merge is a maximum per id, so replaying a batch leaves the master unchanged.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from geoweave.plans.restaurants import RAW_COLUMNS, merge_into_master
-from geoweave.sources import sinks
-from geoweave.sources.restaurant_csv import POSITIONAL_SCHEMA, csv_options, rows_by_header
+from geoweave.sources import part_tables
+from geoweave.sources.restaurant_csv import read_drop_files
 
 MASTER_SCHEMA = T.StructType(
     [
@@ -34,29 +33,29 @@ MASTER_SCHEMA = T.StructType(
 
 
 def read_drops_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Drop files under ``root`` as a stream of positional text rows with their file."""
-    opts = csv_options()
-    opts.pop("recursiveFileLookup")
+    """The paths of drop files under ``root`` as they arrive; the files are not read yet."""
     return (
-        spark.readStream.schema(POSITIONAL_SCHEMA)
-        .options(**opts)
-        .option("recursiveFileLookup", "true")
-        .csv(root)
-        .withColumn("_file", F.col("_metadata.file_path"))
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
+        .options(pathGlobFilter="*.csv", recursiveFileLookup="true")
+        .load(root)
+        .select("path")
     )
 
 
-def read_master(spark: SparkSession, master: str) -> DataFrame | None:
-    if sinks.latest_commit(spark, master) is None:
-        return None
-    return sinks.read_published_table(spark, master, MASTER_SCHEMA)
+def read_master(spark: SparkSession, master: str) -> DataFrame:
+    """The current row of every id taken in so far."""
+    return part_tables.read_merged(spark, master, "restaurants", MASTER_SCHEMA)
 
 
-def upsert_batch(spark: SparkSession, batch: DataFrame, master: str, base: str) -> None:
-    """Merge one batch of positional drop rows into the master table."""
-    rows = rows_by_header(batch, base).select(*RAW_COLUMNS)
-    merged = merge_into_master(read_master(spark, master), rows)
-    sinks.publish_table(merged, master)
+def upsert_drops(spark: SparkSession, drops: DataFrame, master: str) -> str | None:
+    """Merge restaurant rows into the master table; returns the run id, or None if nothing changed."""
+    return part_tables.merge_by_key(spark, master, "restaurants", drops.select(*RAW_COLUMNS), ["id"], merge_into_master)
+
+
+def upsert_batch(files: DataFrame, master: str, base: str) -> None:
+    """Merge the rows of newly arrived files into the master table."""
+    upsert_drops(files.sparkSession, read_drop_files(files, base), master)
 
 
 def run_drops_stream(
@@ -66,7 +65,7 @@ def run_drops_stream(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
-            upsert_batch(spark, batch, master, base)
+            upsert_batch(batch, master, base)
 
     writer = read_drops_stream(spark, root).writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
     q = (writer.trigger(availableNow=True) if available_now else writer).start()

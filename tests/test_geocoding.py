@@ -4,6 +4,7 @@ import json
 from pyspark.sql import functions as F
 
 from geoweave.operators.geocoding import (
+    HttpTransport,
     attach_geocoded,
     geocode_addresses,
     judged_replies,
@@ -185,3 +186,37 @@ def test_attempt_stats_runs_cross_hour_slices(spark):
     }
     assert got == _runs_by_hand(rows)
     assert got["a"] == {"requests": 6, "runs": 2, "runs_ok": 1, "runs_exhausted": 1}
+
+
+def test_a_broken_error_reply_is_no_body(monkeypatch):
+    import urllib.error
+    import urllib.request
+
+    class Hanging:
+        def read(self, *args):
+            raise TimeoutError("the service stopped sending")
+
+        def close(self):
+            pass
+
+    def refuse(*args, **kwargs):
+        raise urllib.error.HTTPError("http://geocoder.invalid", 520, "unknown", None, Hanging())
+
+    monkeypatch.setattr(urllib.request, "urlopen", refuse)
+    waits = []
+    log = lookup_with_retry("Paris, FR", HttpTransport("key", "http://geocoder.invalid"), sleep=waits.append)
+    assert [(r[1], r[3], r[4]) for r in log] == [(i, 520, None) for i in (1, 2, 3)] and waits == [1.0, 2.0]
+
+
+def test_which_replies_are_tried_again():
+    def attempts(reply):
+        def transport(address):
+            if isinstance(reply, Exception):
+                raise reply
+            return reply
+
+        return len(lookup_with_retry("Paris, FR", transport, sleep=lambda s: None))
+
+    assert [attempts((status, "{}")) for status in (429, 500, 501, 505, 520, 524, 599, None)] == [3] * 8
+    assert [attempts((status, "{}")) for status in (200, 400, 401, 402, 403, 404)] == [1] * 6
+    assert attempts(ConnectionResetError()) == 3

@@ -134,3 +134,42 @@ def test_zip_scan_and_merge(spark, workdir):
     # A second merge leaves exactly one complete copy of each file.
     A.merge_archives(spark, folder, target)
     assert sorted(os.listdir(os.path.join(target, "year=2024/month=01/day=01"))) == ["p.parquet"]
+
+
+def test_a_real_tree_is_listed_whole(spark, workdir):
+    # Made-up tree: two days, one with an empty file, beside hidden, foreign and misplaced files.
+    files = {
+        "year=2023/month=10/day=05/a.parquet": b"x",
+        "year=2023/month=10/day=06/b.parquet": b"",
+        "year=2023/month=10/day=07/notes.txt": b"x",
+        "year=2023/month=10/day=09/.h.parquet.crc": b"xyz",
+        "year=2023/month=10/day=xx/f.parquet": b"x",
+        "_temporary/.staging/year=2023/month=10/day=08/g%20 ü[1].parquet": b"x",
+        "_SUCCESS": b"",
+    }
+    for path, data in files.items():
+        os.makedirs(os.path.dirname(os.path.join(workdir, path)), exist_ok=True)
+        with open(os.path.join(workdir, path), "wb") as file:
+            file.write(data)
+    os.makedirs(os.path.join(workdir, "year=2024", "empty"))
+    listing = FT.list_tree(spark, workdir)
+    assert {r.path: r.size for r in listing.collect()} == {path: len(data) for path, data in files.items()}
+    assert [tuple(r) for r in FT.day_inventory(listing).collect()] == [(2023, 10, 5), (2023, 10, 6)]
+    reasons = {r.path: r.reason for r in FT.judged_files(listing).where("reason is not null or day is null").collect()}
+    assert sorted(reasons.values()) == ["hidden", "hidden", "no_day", "not_parquet", "not_parquet"]
+    assert FT.list_tree(spark, os.path.join(workdir, "year=2024")).count() == 0
+
+
+def test_each_drop_is_parsed_once(spark, workdir):
+    wide = ",".join(f"x{i}" for i in range(200))
+    for name, text in {
+        "a[1].csv": "city,country,lat,lng\nParis,FR,1,2\n",
+        "b.csv": "city,country,lat,lng\nRome,IT,3,4\n",
+        "c.csv": f"{wide},lng,lat,country,city\n{wide},6,5,ES,Vigo\n",
+        "empty.csv": "",
+    }.items():
+        _write(os.path.join(workdir, "drops", name), text)
+    rows = read_restaurant_drops(spark, os.path.join(workdir, "drops"))
+    assert sorted((r.city, r.lat, r.lng) for r in rows.collect()) == [("Paris", "1", "2"), ("Rome", "3", "4"), ("Vigo", "5", "6")]
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan csv") == 2 and "Join" not in plan and "Exchange" not in plan  # one scan for each header
