@@ -27,6 +27,7 @@ from geoweave.llm.storage import stored
 from geoweave.llm.whole_groups import whole_groups
 
 CROWD = 1000
+BROADCAST_NODES = 1 << 20  # at about 40 bytes each
 _PIECE = 1 << 16
 _IDS_A_LINE = 1 << 14
 NODE = ["a", "b"]  # a node's name: two independent hashes of its turns
@@ -173,6 +174,11 @@ def _subtrees(table: pa.Table) -> pa.RecordBatch:
     )
 
 
+def _small(nodes: DataFrame) -> DataFrame:
+    """``nodes`` marked for broadcast while they are few, so that rows of a common opening need not meet in one task."""
+    return F.broadcast(nodes) if nodes.count() <= BROADCAST_NODES else nodes
+
+
 def prefix_nodes(on_path: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Every node of the trie over stored ``paths``.
 
@@ -182,8 +188,10 @@ def prefix_nodes(on_path: DataFrame, crowd: int = CROWD) -> DataFrame:
     """
     whole = on_path.where("last").groupBy(*NODE).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
     distinct = stored(on_path.join(whole.select("conv_id", "copies"), "conv_id"), "distinct-paths")
-    crowded = distinct.groupBy(*NODE).agg(F.count("*").alias("n"), F.min("depth").alias("depth")).where((F.col("n") > crowd) | (F.col("depth") == 0))
-    marked = distinct.join(crowded.select(*NODE, F.lit(True).alias("upper")), NODE, "left")
+    crowded = distinct.where("depth > 0").groupBy(*NODE).agg(F.count("*").alias("n")).where(F.col("n") > crowd)
+    crowded = _small(stored(crowded.select(*NODE, F.lit(True).alias("crowded")), "crowded"))
+    upper = F.when((F.col("depth") == 0) | F.col("crowded"), True)
+    marked = distinct.join(crowded, NODE, "left").withColumn("upper", upper).drop("crowded")
     top = F.min(F.when(F.col("upper").isNull(), F.struct("depth", *NODE))).over(Window.partitionBy("conv_id"))
     marked = stored(marked.withColumn("shard", F.xxhash64(top)), "shards")
 
@@ -201,7 +209,7 @@ def prefix_nodes(on_path: DataFrame, crowd: int = CROWD) -> DataFrame:
     upper = shared.groupBy(*NODE, "pa", "pb", "depth").agg(
         F.min("conv_id").alias("conv_id"), F.sum("copies").alias("n_convs"), F.max("words").alias("words")
     )
-    upper = stored(upper, "upper-nodes")
+    upper = all_upper = stored(upper, "upper-nodes")
     tops = lower.where("parent is null").select("pa", "pb", "n_leaves", "saved_tokens")
     inner = upper.where("depth > 0").select("pa", "pb", F.lit(0).alias("n_leaves"), F.lit(0).alias("saved_tokens"))
     children = tops.unionByName(inner).groupBy(F.col("pa").alias("a"), F.col("pb").alias("b")).agg(
@@ -226,7 +234,7 @@ def prefix_nodes(on_path: DataFrame, crowd: int = CROWD) -> DataFrame:
         .agg(F.sum("n_leaves").alias("n_leaves"), F.sum("saved_tokens").alias("saved_tokens"))
     )
     upper = upper.drop("words").join(own.select(*NODE, "n_children"), NODE).join(merged, NODE).withColumn("parent", F.lit(None).cast("long"))
-    above = upper.select(F.col("a").alias("pa"), F.col("b").alias("pb"), F.col("conv_id").alias("from_above"))
+    above = _small(all_upper.select(F.col("a").alias("pa"), F.col("b").alias("pb"), F.col("conv_id").alias("from_above")))
     return lower.unionByName(upper).join(above, ["pa", "pb"], "left").select(
         *NODE,
         "conv_id",
