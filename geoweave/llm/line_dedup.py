@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +45,11 @@ def _texts(batch: pa.RecordBatch) -> Iterator[bytes]:
     return (text.as_py() or b"" for text in batch.column("text").cast(pa.binary()))
 
 
+def _as_text(texts: list[bytes]) -> pa.Array:
+    """The bytes as they came, also where they are not valid UTF-8."""
+    return pc.cast(pa.array(texts, pa.binary()), options=pc.CastOptions(target_type=pa.string(), allow_invalid_utf8=True))
+
+
 def _hashes(batch: pa.RecordBatch) -> np.ndarray:
     found: list[int] = []
     for doc_id, text in zip(batch.column("doc_id"), _texts(batch)):
@@ -114,7 +120,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
             yield pa.record_batch(
                 {
                     "doc_id": batch.column("doc_id"),
-                    "text": pa.array(texts, pa.binary()).cast(pa.string()),
+                    "text": _as_text(texts),
                     "n_lines": pa.array(n_lines, pa.int64()),
                     "n_dropped": pa.array(n_dropped, pa.int64()),
                 }
