@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from geoweave.operators import cell_join
 from geoweave.operators.cell_join import SharedColumnError, cell_left_join
 
 
@@ -59,3 +60,26 @@ def test_fine_cells_give_the_same_rows(spark):
     fine = sorted(tuple(r) for r in cell_left_join(left, right, precision=8).collect())
     assert coarse == fine
     assert len(fine) == 4
+
+
+def test_rows_for_writing_spread_crowded_cells_and_lie_by_cell(spark, monkeypatch):
+    monkeypatch.setattr(cell_join, "ROWS_A_TASK", 50)
+    # A crowded cell of equal rows, one with more readings than places, and cells without a partner.
+    places = [(1, "aaaa")] * 40 + [(2, "bbbb"), (3, None), (4, "zzzz")]
+    readings = [("aaaa", float(i)) for i in range(10)] + [("bbbb", float(i % 3)) for i in range(300)] + [(None, 9.0), ("cccc", 1.0)]
+    left = spark.createDataFrame(places, "id int, geohash string")
+    right = spark.createDataFrame(readings, "geohash string, t double")
+    joined, cells = cell_join.join_for_writing(left, right)
+    rows = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(r[:3] for r in rows) == sorted(map(tuple, cell_join.cell_inner_join(left, right).collect()))
+    assert sorted(r.geohash for r in cells.collect()) == ["aaaa", "bbbb"]
+    for cell in ("aaaa", "bbbb"):
+        assert len({r.task for r in rows if r.geohash == cell}) > 1
+    order = [(r.task, r.geohash) for r in rows]
+    assert order == sorted(order)
+
+
+def test_rows_for_writing_may_be_none(spark):
+    left = spark.createDataFrame([(1, "aaaa")], "id int, geohash string")
+    joined, cells = cell_join.join_for_writing(left, spark.createDataFrame([], "geohash string, t double"))
+    assert joined.columns == ["id", "geohash", "t"] and joined.isEmpty() and cells.isEmpty()
