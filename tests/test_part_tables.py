@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from geoweave.operators import cell_join
 from geoweave.operators.geocoding import LOOKUP_LOG_SCHEMA
 from geoweave.plans import enrichment as E
 from geoweave.plans import weather as W
@@ -102,3 +103,20 @@ def test_deliveries_lead_where_one_run_over_everything_leads(spark, workdir, mon
         current = E.prepare_restaurants(latest_versions(spark.createDataFrame(seen_drops, drops.MASTER_SCHEMA)), log)
         weather = W.prepare_observations(W.latest_readings(spark.createDataFrame(seen_obs, WEATHER_SCHEMA)))
         assert _rows(E.read_maintained(spark, workdir)) == _rows(E.enrich(current, weather))
+
+
+def _crowd(spark):
+    """Forty made-up restaurants and ten readings, all in one cell."""
+    rows = spark.createDataFrame([_restaurant(i, "48.8") for i in range(40)], drops.MASTER_SCHEMA)
+    readings = spark.createDataFrame([_reading(day, 20.0, day + 1) for day in range(1, 11)], WEATHER_SCHEMA)
+    return rows, readings, spark.createDataFrame([], LOOKUP_LOG_SCHEMA)
+
+
+def test_an_increment_writes_a_crowded_cell_in_several_tasks(spark, workdir, monkeypatch):
+    monkeypatch.setattr(cell_join, "ROWS_A_TASK", 20)
+    restaurants, readings, log = _crowd(spark)
+    rows = E.incremental_rows(restaurants, readings, log, dt.datetime(2023, 7, 6))
+    E.append_increment(spark, rows, workdir, dt.datetime(2023, 7, 11), lying_by_cell=True)
+    assert len(_files(workdir)) > 1
+    written = E.read_maintained(spark, workdir)
+    assert sorted((r.id, r.day) for r in written.collect()) == [(i, day) for i in range(40) for day in range(6, 11)]
