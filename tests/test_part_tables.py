@@ -120,3 +120,10 @@ def test_an_increment_writes_a_crowded_cell_in_several_tasks(spark, workdir, mon
     assert len(_files(workdir)) > 1
     written = E.read_maintained(spark, workdir)
     assert sorted((r.id, r.day) for r in written.collect()) == [(i, day) for i in range(40) for day in range(6, 11)]
+
+
+def test_a_delivery_writes_a_crowded_cell_in_several_tasks(spark, workdir, monkeypatch):
+    monkeypatch.setattr(cell_join, "ROWS_A_TASK", 20)
+    E.update_enriched(spark, workdir, *_crowd(spark))
+    assert len([path for path in _files(workdir) if "/enriched/" in path]) > 1
+    assert sorted((r.id, r.day) for r in E.read_maintained(spark, workdir).collect()) == [(i, d) for i in range(40) for d in range(1, 11)]
