@@ -323,11 +323,9 @@ def rolling_7day(obs: DataFrame) -> DataFrame:
 
 def day_over_day(obs: DataFrame) -> DataFrame:
     """Change of each cell's daily temperature from the previous calendar day."""
-    days = _day_values(obs)
-    prev = days.select(
-        "geohash", F.date_add("d", 1).alias("d"), F.col("avg_tmpr_c").alias("prev_avg_c")
-    )
-    return days.join(prev, ["geohash", "d"]).select(
+    before = Window.partitionBy("geohash").orderBy(F.unix_date("d")).rangeBetween(-1, -1)
+    days = _day_values(obs).withColumn("prev", F.collect_list("avg_tmpr_c").over(before))
+    return days.withColumn("prev_avg_c", F.explode("prev")).select(
         "geohash",
         "wthr_date",
         "prev_avg_c",

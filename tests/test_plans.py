@@ -1,6 +1,10 @@
 """Physical plans: the hot paths stay in the JVM, joins avoid shuffling readings, scans read only needed columns."""
 
+import datetime as dt
+
 import geoweave.queries as Q
+from geoweave.plans.weather import day_over_day
+from geoweave.sources.weather_tree import WEATHER_SCHEMA
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInArrow", "FlatMapGroupsInPandas")
 
@@ -51,3 +55,11 @@ def test_bounded_cell_sides_broadcast_without_size_estimates(spark, sf0001):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_day_over_day_reads_the_weather_once(spark):
+    # Made-up readings of one cell on 1, 2 and 4 July: only the second day has a day before it.
+    rows = [("S1", 40.0, -75.0, f"2023-07-0{d}", 20.0 + d, None, 0.0, dt.datetime(2023, 7, 5), 2023, 7, d) for d in (1, 2, 4)]
+    changes = day_over_day(spark.createDataFrame(rows, WEATHER_SCHEMA))
+    assert [tuple(r) for r in changes.collect()] == [("dr4e", "2023-07-02", 21.0, 22.0, 1.0)]
+    assert _plan(changes).split("Initial Plan")[-1].count("ExistingRDD") == 1
