@@ -45,7 +45,8 @@ def pairs_within(
     lcells = lcells.drop("__lx", "__ly", "__lz")
     rcells = with_cube_cell(right, lat_r, lng_r, side, "__k")
     keys = [*extra_keys, "__kx", "__ky", "__kz"]
-    joined = lcells.join(rcells, keys).drop("__kx", "__ky", "__kz")
+    # Sorted and merged, since a broadcast of the 27-fold side would fill every task's memory with it.
+    joined = lcells.hint("merge").join(rcells, keys).drop("__kx", "__ky", "__kz")
     dist = haversine_km(F.col(lat_l), F.col(lng_l), F.col(lat_r), F.col(lng_r))
     return joined.withColumn(distance_col, dist).where(F.col(distance_col) <= radius_km)
 

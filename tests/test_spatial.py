@@ -24,3 +24,12 @@ def test_nearest_starts_small_among_clustered_stations(spark):
 def test_stations_at_one_place_end_the_search_for_a_radius(spark):
     right = spark.range(200).selectExpr("id", "10.0D as lat", "20.0D as lng")
     assert spatial.uncrowded_radius(right, ("lat", "lng"), 1500.0) == spatial.LEAST_RADIUS_KM
+
+
+def test_multiplied_points_are_not_held_in_memory(spark):
+    a = spark.createDataFrame([(1, 50.0, 8.0), (2, -3.0, 179.99)], "a long, lat double, lng double")
+    b = spark.createDataFrame([(7, 50.01, 8.0), (8, -3.0, -179.99), (9, 0.0, 0.0)], "b long, b_lat double, b_lng double")
+    pairs = spatial.pairs_within(a, b, 5.0, ("lat", "lng"), ("b_lat", "b_lng"))
+    assert {(r.a, r.b) for r in pairs.collect()} == {(1, 7), (2, 8)}
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
