@@ -10,29 +10,28 @@ place and time, taking the most specific estimate available:
 3. the precision-2 region's mean, then the overall training mean.
 
 The mobile reporter has no fixed place, so its identity says nothing about
-temperature; its readings take the season mean of their precision-2 region
-(then of the precision-3 region and the cell), which measured best on held-out
-rows.
+temperature; its readings take the season mean of their precision-2 region,
+which measured best on held-out rows.
 
-All estimates come from one table of sums per (group, day), joined once to the
-targets' groups and neighbouring days. The readings are prepared once, and no group
-is gathered whole. A fixed 10% of
+Station means come from windows over each station's readings. All means of cells and regions
+come from one table of sums per (cell, day), which only the readings to be predicted are
+joined with. A fixed 10% of
 labelled rows (chosen by a hash of the reading key, before training) is held
 out and never fitted on.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from geoweave.functions.geohash import with_geohash
-from geoweave.plans.weather import MOBILE_STATION, latest_readings
+from geoweave.plans.weather import MOBILE_STATION, latest_temperatures
 from geoweave.session import stored
 
 HOLDOUT_BUCKETS = 10
 WINDOW_DAYS = 3
-WHOLE_SEASON, NO_DAY = -1_000_000, -1_000_001  # stand for days in the table of sums
+NO_DAY = -1_000_000  # of readings whose date is none; far from all others
 PREDICTION_RANGE_C = (-60.0, 60.0)
 KEY = ["station", "wthr_date", "lat", "lng"]
 
@@ -43,62 +42,52 @@ def holdout_flag(buckets: int = HOLDOUT_BUCKETS):
 
 
 def _prepared(obs: DataFrame) -> DataFrame:
-    cur = with_geohash(latest_readings(obs), "lat", "lng")
-    return cur.withColumns(
-        {
-            "r3": F.substring("geohash", 1, 3),
-            "r2": F.substring("geohash", 1, 2),
-            "d": F.try_to_date(F.col("wthr_date"), "yyyy-MM-dd"),
-            "fixed": F.when(
-                F.col("station").isNotNull() & (F.col("station") != MOBILE_STATION), F.col("station")
-            ),
-        }
-    ).where(F.col("geohash").isNotNull() & F.col("wthr_date").isNotNull())
-
-
-def _levels():
-    """(name, key) of the groups whose readings say something about a reading; unknown keys left out."""
-    keys = {"st": "fixed", "cell": "geohash", "r3": "r3", "r2": "r2"}
-    levels = F.array(*[F.struct(F.lit(n).alias("level"), F.col(k).alias("key")) for n, k in keys.items()])
-    return F.filter(levels, lambda x: x["key"].isNotNull())
+    fixed = F.when(F.col("station") != MOBILE_STATION, F.col("station"))
+    day = F.coalesce(F.unix_date(F.try_to_date("wthr_date", "yyyy-MM-dd")), F.lit(NO_DAY))
+    placed = with_geohash(latest_temperatures(obs).drop("loaded_at"), "lat", "lng").where(F.col("geohash").isNotNull())
+    return placed.withColumns(
+        {"fixed": fixed, "day": day, "is_holdout": F.col("avg_tmpr_c").isNotNull() & holdout_flag()}
+    )
+
+
+def _near_and_all(total: Column, n: Column, group: WindowSpec) -> tuple[Column, Column]:
+    """Means over the group's days around each row's day, and over all its days; null without readings."""
+    near = group.orderBy("day").rangeBetween(-WINDOW_DAYS, WINDOW_DAYS)
+    means = [F.try_divide(F.sum(total).over(w), F.sum(n).over(w)) for w in (near, group)]
+    return F.when(F.col("day") != NO_DAY, means[0]), means[1]
+
+
+def _region_means(cell_days: DataFrame, region: str) -> DataFrame:
+    """Means by region and day, from sums by cell and day."""
+    days = cell_days.groupBy(region, "day").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
+    near, season = _near_and_all(F.col("s"), F.col("n"), Window.partitionBy(region))
+    return days.select(region, "day", near.alias(f"{region}_near"), season.alias(f"{region}_all"))
 
 
 def temperature_imputation(obs: DataFrame) -> DataFrame:
     """Holdout rows and rows lacking a Celsius value, each with ``predicted_c``."""
-    current = stored(
-        _prepared(obs).withColumn("is_holdout", F.col("avg_tmpr_c").isNotNull() & holdout_flag()), "readings"
-    )
-    train = current.where(F.col("avg_tmpr_c").isNotNull() & ~F.col("is_holdout"))
-    # Per group: sums of each day, and of the season under the day WHOLE_SEASON.
-    day = F.coalesce(F.unix_date("d"), F.lit(NO_DAY))
-    sums = (
-        train.select(F.explode(_levels()).alias("l"), day.alias("own_day"), "avg_tmpr_c")
-        .groupBy("l.level", "l.key", "own_day")
-        .agg(F.sum("avg_tmpr_c").alias("s"), F.count(F.lit(1)).alias("n"))
-        .select("level", "key", F.explode(F.array("own_day", F.lit(WHOLE_SEASON))).alias("day"), "s", "n")
-        .groupBy("level", "key", "day")
-        .agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
-    )
-    targets = current.where(F.col("avg_tmpr_c").isNull() | F.col("is_holdout"))
-    around = F.transform(F.sequence(F.lit(-WINDOW_DAYS), F.lit(WINDOW_DAYS)), lambda k: F.unix_date("d") + k)
-    asked = targets.select(
-        *KEY, "is_holdout", "avg_tmpr_c", "fixed", F.explode(_levels()).alias("l"),
-        F.concat(F.coalesce(around, F.array().cast("array<int>")), F.array(F.lit(WHOLE_SEASON))).alias("days"),
-    ).select(*KEY, "is_holdout", "avg_tmpr_c", "fixed", "l.level", "l.key", F.explode("days").alias("day"))
-
-    def mean(level: str, season: bool):
-        chosen = (F.col("level") == level) & ((F.col("day") == WHOLE_SEASON) == F.lit(season))
-        return (F.sum(F.when(chosen, F.col("s"))) / F.sum(F.when(chosen, F.col("n")))).alias(f"{level}_{'all' if season else 'near'}")
-
-    scored = asked.join(sums, ["level", "key", "day"], "left").groupBy(*KEY, "is_holdout", "avg_tmpr_c", "fixed").agg(
-        *[mean(level, season) for level in ("st", "cell", "r3", "r2") for season in (False, True)]
+    learned = F.when(~F.col("is_holdout"), F.col("avg_tmpr_c"))
+    asked = F.col("avg_tmpr_c").isNull() | F.col("is_holdout")
+    # Readings without a fixed station have no station means; their dates spread them over the tasks.
+    station = Window.partitionBy("fixed", F.when(F.col("fixed").isNull(), F.col("wthr_date")))
+    near, season = _near_and_all(learned, learned.isNotNull().cast("int"), station)
+    of_station = F.when(asked & F.col("fixed").isNotNull(), F.coalesce(near, season))
+    current = stored(_prepared(obs).withColumn("of_station", of_station), "readings")
+    # Days on which a cell has nothing to learn from count as well, since they may be asked for.
+    sums = current.groupBy("geohash", "day").agg(
+        F.coalesce(F.sum(learned), F.lit(0.0)).alias("s"), F.count(learned).alias("n"), F.max(asked).alias("asked")
     )
-    overall = train.agg(F.avg("avg_tmpr_c").alias("all_mean")).withColumn("__k", F.lit(1))
-    scored = scored.withColumn("__k", F.lit(1)).join(F.broadcast(overall), "__k")  # one row
-    fixed_pred = F.coalesce("st_near", "st_all", "cell_near", "r3_near", "r2_near", "r2_all", "all_mean")
+    cell_near, _ = _near_and_all(F.col("s"), F.col("n"), Window.partitionBy("geohash"))
+    regions = {name: F.substring("geohash", 1, length) for name, length in (("r3", 3), ("r2", 2))}
+    cell_days = stored(sums.withColumns({"cell_near": F.when(F.col("asked"), cell_near), **regions}), "cell-days")
+    means = cell_days.where("asked").drop("asked", "s", "n")
+    for region in regions:
+        means = means.join(_region_means(cell_days, region), [region, "day"])
+    overall = cell_days.agg(F.try_divide(F.sum("s"), F.sum("n")).alias("all_mean"))
+    scored = current.where(asked).join(means, ["geohash", "day"]).crossJoin(F.broadcast(overall))  # one row
+    fixed_pred = F.coalesce("of_station", "cell_near", "r3_near", "r2_near", "r2_all", "all_mean")
     # Readings without a fixed station are best served by the season mean of their region.
-    roaming_pred = F.coalesce("r2_all", "r3_all", "cell_all", "all_mean")
-    pred = F.when(F.col("fixed").isNotNull(), fixed_pred).otherwise(roaming_pred)
+    pred = F.when(F.col("fixed").isNotNull(), fixed_pred).otherwise(F.coalesce("r2_all", "all_mean"))
     lo, hi = PREDICTION_RANGE_C
     return scored.select(
         *KEY,

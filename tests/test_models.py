@@ -1,9 +1,11 @@
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 import geoweave.queries as Q
-from geoweave.plans.models import holdout_mae
+from geoweave.plans.models import holdout_mae, temperature_imputation
+from geoweave.sources.weather_tree import WEATHER_SCHEMA
 
 
 def test_imputation_holdout_error_and_range(spark, data_root):
@@ -24,6 +26,24 @@ def test_holdout_is_fixed_before_training(spark, data_root):
     assert a == b and a
 
 
+def test_missing_temperature_comes_from_days_around_it_without_multiplying_readings(spark):
+    # Made up: one station whose temperature is the month, so held-out readings do not matter.
+    loaded = dt.datetime(2023, 9, 1)
+    dates = [dt.date(2023, 7, 1) + dt.timedelta(days=i) for i in range(62)]
+    gaps = {dt.date(2023, 7, 15), dt.date(2023, 8, 20)}
+    rows = [
+        ("A", 50.0, 8.0, str(d), None if d in gaps else float(d.month), None, None, loaded, d.year, d.month, d.day) for d in dates
+    ]
+    # A station without history takes its cell's days; a date that is none takes the region's season.
+    rows.append(("B", 50.0, 8.0, "2023-08-10", None, None, None, loaded, 2023, 8, 10))
+    rows.append(("B", 50.0, 8.0, "no date", None, None, None, loaded, 2023, 8, 10))
+    found = temperature_imputation(spark.createDataFrame(rows, WEATHER_SCHEMA))
+    filled = {(r.station, r.wthr_date): r.predicted_c for r in found.where("NOT is_holdout").collect()}
+    assert 7 < filled.pop(("B", "no date")) < 8
+    assert filled == {("A", "2023-07-15"): 7.0, ("A", "2023-08-20"): 8.0, ("B", "2023-08-10"): 8.0}
+    assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_clusters_cover_every_current_restaurant(spark, sf0001):
     out = Q.restaurant_location_clusters(spark, sf0001)
     n = out.count()
