@@ -31,7 +31,7 @@ def weather_at_past_locations(raw: DataFrame, obs: DataFrame, geocoder_log: Data
     one also covers all earlier dates. A version without a cell gives no rows.
     """
     batches = latest_per_key(
-        raw.select(*R.RAW_COLUMNS).withColumn("batch", R.batch_date()), ["id", "batch"], [F.col("source_file")]
+        raw.select(*R.RAW_COLUMNS).withColumn("batch", R.batch_date()), ["id", "batch"], ["source_file"]
     )
     placed = R.prepare(batches, resolve_addresses(geocoder_log)).select("id", R.batch_date().alias("batch"), "geohash")
     by_batch = Window.partitionBy("id").orderBy("batch")
@@ -65,7 +65,7 @@ def interpolated_temperature(raw: DataFrame, obs: DataFrame, geocoder_log: DataF
     nearest_first = Window.partitionBy("id").orderBy("distance_km", "station")
     used = pairs.withColumn("place", F.row_number().over(nearest_first)).where(F.col("place") <= STATIONS_USED)
     weight = 1 / F.pow(F.greatest("distance_km", F.lit(MIN_DISTANCE_KM)), F.lit(2.0))
-    values = W.station_day_values(W.latest_readings(obs))
+    values = W.station_day_values(W.latest_temperatures(obs))
     estimate = F.sum(F.col("weight") * F.col("value")) / F.sum("weight")
     return (
         used.select("id", "station", weight.alias("weight"))
