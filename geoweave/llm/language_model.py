@@ -11,7 +11,7 @@ For all but frequent tokens, n-gram features then weigh the token itself: one fo
 followed the same two tokens within its class. These features do not overlap, so their
 maximum-entropy weights need no gradient steps: they are the logarithm of the discounted share of
 the token after that context, mixed with its share of the class, over the latter. There is one for every
-distinct n-gram of the training texts, kept in a table that Spark partitions by n-gram. All
+distinct n-gram of the training texts, counted where Spark brings all rows of its context together. All
 probabilities sum to one.
 
 Training passes over the corpus in rounds. In each, every task updates its own copy
@@ -48,6 +48,7 @@ FREQUENT = 1 << 18  # tokens with at least this part of all occurrences are look
 LEAST_FREQUENT = 16  # and at least so many occurrences
 NGRAM_DISCOUNT = 0.7
 SLOTS = 1 << 20
+NGRAMS_HELD = 1 << 22  # by a task before it passes their counts on
 ROUNDS = 2
 BATCH = 1 << 15
 SHORT_RUN = 8
@@ -222,21 +223,35 @@ def _looked_up(hashes: np.ndarray, slot_hash: np.ndarray) -> np.ndarray:
 
 
 def _ngrams(docs: DataFrame, model: Model) -> DataFrame:
-    """ngram, times of every distinct n-gram that ends in a token that is not looked up."""
+    """ngram, times of the n-grams that end in a token that is not looked up.
+
+    An n-gram has one row for each part of the texts that holds it. Its rows are added up where they
+    meet the texts to be scored, so n-grams are shuffled once.
+    """
     shared = docs.sparkSession.sparkContext.broadcast((model.singles, model.slot_hash))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         singles, slot_hash = shared.value
+        held, n = [], 0
+
+        def counted() -> pa.RecordBatch:
+            distinct, times = np.unique(np.concatenate(held), return_counts=True)
+            return pa.record_batch({"ngram": distinct.view(np.int64), "times": times})
+
         for batch in batches:
             for piece in bytetext.pieces(batch.column("text")):
                 found = tokens(piece)
                 rest = ~_looked_up(found.hash, slot_hash)
                 contexts = _contexts(_before(found), _classes(found, singles))
-                ngrams = contexts[rest] | found.hash[rest] % np.uint64(1 << TOKEN_BITS)
-                yield pa.record_batch({"ngram": ngrams.view(np.int64)})
+                held.append(contexts[rest] | found.hash[rest] % np.uint64(1 << TOKEN_BITS))
+                n += len(held[-1])
+                if n >= NGRAMS_HELD:
+                    yield counted()
+                    held, n = [], 0
+        if n:
+            yield counted()
 
-    found = docs.select("text").mapInArrow(find, "ngram long")
-    return stored(found.groupBy("ngram").agg(F.count("*").alias("times")), "ngrams")
+    return docs.select("text").mapInArrow(find, "ngram long, times long")
 
 
 def learn(docs: DataFrame) -> tuple[Model, DataFrame, DataFrame]:
@@ -357,6 +372,7 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, ngrams: DataFrame) -
     base = F.log10((F.coalesce("count", F.lit(0)) + 0.5) / base_total)
     last_token = (1 << TOKEN_BITS) - 1
     context = F.col("ngram").bitwiseAND(F.lit(~last_token))
+    one_an_ngram = F.when(F.col("times").isNotNull(), 1 / F.col("rows"))  # added up over its rows
     by_context, by_ngram = Window.partitionBy("context"), Window.partitionBy("context", "ngram")
     return (
         parts.join(counts.select("hash", "count"), "hash", "left")
@@ -366,8 +382,8 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, ngrams: DataFrame) -
         .unionByName(ngrams, allowMissingColumns=True)
         .repartition(context)  # the one shuffle that both windows need
         .withColumn("context", context)
-        .withColumn("own", F.sum("times").over(by_ngram))
-        .withColumns({"total": F.sum("times").over(by_context), "distinct": F.count("times").over(by_context)})
+        .withColumns({"own": F.sum("times").over(by_ngram), "rows": F.count("times").over(by_ngram)})
+        .withColumns({"total": F.sum("times").over(by_context), "distinct": F.round(F.sum(one_an_ngram).over(by_context))})
         .where(F.col("class").isNotNull())  # the texts' own rows
         .groupBy("doc_id")
         .agg(
