@@ -92,7 +92,7 @@ def temperature_imputation(obs: DataFrame) -> DataFrame:
     return scored.select(
         *KEY,
         "is_holdout",
-        F.when(F.col("is_holdout"), F.col("avg_tmpr_c")).alias("avg_tmpr_c"),
+        F.when(F.col("is_holdout"), F.col("avg_tmpr_c") + F.lit(0.0)).alias("avg_tmpr_c"),  # -0.0 becomes 0.0
         F.least(F.greatest(pred, F.lit(lo)), F.lit(hi)).alias("predicted_c"),
     )
 
