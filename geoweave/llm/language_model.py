@@ -4,10 +4,14 @@ The probability of a token is factored: first its class given what precedes it,
 token within its class. The class comes from a softmax over hashed features: the previous
 token, the previous two, and the two before the previous one by skipping it. The most
 frequent tokens are classes of their own; all others share classes by their last two
-bytes. Within a class tokens follow their counts, less a discount that is kept for
+bytes. Within a class tokens start from their counts, less a discount that is kept for
 unseen words of that class.
 
-For all but frequent tokens, n-gram features then weigh the token itself: one for each token that
+The frequent tokens of a class are the leaves of a binary tree, split where half of their
+occurrences lie. At each fork, hashed features of the previous token and of the previous two,
+trained like those of the classes, tell which side the token is on.
+
+For all other tokens, n-gram features weigh the token itself: one for each token that
 followed the same two tokens within its class. These features do not overlap, so their
 maximum-entropy weights need no gradient steps: they are the logarithm of the discounted share of
 the token after that context, mixed with its share of the class, over the latter. There is one for every
@@ -41,6 +45,7 @@ from geoweave.llm import bytetext
 from geoweave.llm.storage import stored
 
 ROWS = 1 << 13  # hashed features
+FORK_BITS = 18  # of a hashed feature of a fork
 SINGLES = 15  # tokens that are classes of their own
 SHARED = 17  # classes of other tokens
 CLASSES = SINGLES + SHARED
@@ -51,7 +56,6 @@ SLOTS = 1 << 20
 NGRAMS_HELD = 1 << 22  # by a task before it passes their counts on
 ROUNDS = 2
 BATCH = 1 << 15
-SHORT_RUN = 8
 TOKEN_BITS = 20  # of an n-gram's hash; the others tell its context
 CONTEXT_BITS = 64 - TOKEN_BITS
 RATE = 0.3
@@ -66,6 +70,17 @@ class Tokens(NamedTuple):
     doc: np.ndarray
 
 
+class Forks(NamedTuple):
+    """Binary trees, one for each class, whose leaves are its frequent tokens in order.
+
+    A fork is named by the first leaf on its right.
+    """
+
+    first: np.ndarray  # by leaf: where its forks begin in ``path``
+    path: np.ndarray
+    odds: np.ndarray  # by fork: log of the odds, by counts alone, that a token is on the right
+
+
 class Model(NamedTuple):
     n_tokens: int
     n_distinct: int
@@ -78,6 +93,9 @@ class Model(NamedTuple):
     open_share: np.ndarray  # by class: the share of tokens that are not looked up
     weights: np.ndarray  # [ROWS, CLASSES]
     bias: np.ndarray
+    slot_leaf: np.ndarray  # -1: none, as for tokens with classes of their own
+    forks: Forks
+    fork_weights: np.ndarray  # [1 << FORK_BITS]
 
 
 def tokens(piece: bytetext.Piece) -> Tokens:
@@ -88,9 +106,9 @@ def tokens(piece: bytetext.Piece) -> Tokens:
     hashes = np.full(len(place) + n, END, np.uint64)
     hashes[place] = words.hash
     shared = np.zeros(len(hashes), np.int64)
-    low = bytetext.LOWER[piece.data].astype(np.int64)
     last = words.end - 1
-    shared[place] = (low[last] * 31 + low[np.maximum(last - 1, words.start)] * 7) % SHARED
+    low, before = (bytetext.LOWER[piece.data[at]].astype(np.int64) for at in (last, np.maximum(last - 1, words.start)))
+    shared[place] = (low * 31 + before * 7) % SHARED
     counts = np.bincount(words.doc, minlength=n) + 1
     return Tokens(hashes, shared, np.repeat(np.arange(n), counts))
 
@@ -122,7 +140,7 @@ def _features(before: list[np.ndarray]) -> list[np.ndarray]:
     """The weight rows that speak for each token's class."""
     one, two, three = before
     keys = (one, bytetext.mixed(one * np.uint64(3) + two), two * np.uint64(5), three * np.uint64(7))
-    return [(key >> np.uint64(20)).astype(np.int64) % ROWS for key in keys]
+    return [(key >> np.uint64(20)).astype(np.int64) & (ROWS - 1) for key in keys]
 
 
 def _log_shares(rows: list[np.ndarray], weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
@@ -136,47 +154,96 @@ def _log_shares(rows: list[np.ndarray], weights: np.ndarray, bias: np.ndarray) -
     return total
 
 
-def _run_sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Sums of neighbouring rows, one for each run; most runs are short, so all add their k-th rows at once."""
-    sizes = np.diff(starts, append=len(values))
-    sums = values.take(starts, 0)
-    for k in range(1, SHORT_RUN):
-        more = np.flatnonzero((sizes > k) & (sizes <= SHORT_RUN))
-        sums[more] += values.take(starts[more] + k, 0)
-    for i in np.flatnonzero(sizes > SHORT_RUN):
-        sums[i] = values[starts[i] : starts[i] + sizes[i]].sum(0)
-    return sums
-
-
 def _update(weights: np.ndarray, seen: np.ndarray, bias: np.ndarray, rows: list[np.ndarray], target: np.ndarray) -> None:
     """One gradient step on a batch of tokens, scaled for each weight by its past slopes."""
     miss = -np.exp(_log_shares(rows, weights, bias))
     miss[np.arange(len(target)), target] += 1
     for row in rows:
-        order = np.argsort(row.astype(np.uint16), kind="stable")  # sorted by digits, as ROWS fits 16 bits
-        sorted_rows = row[order]
-        starts = np.flatnonzero(np.diff(sorted_rows, prepend=-1))
-        slope = _run_sums(miss.take(order, 0), starts)
-        touched = sorted_rows[starts]
-        seen[touched] += slope * slope
-        weights[touched] += RATE * slope / np.sqrt(seen[touched] + 1)
-
-
-def _trained(docs: DataFrame, model: Model) -> np.ndarray:
-    """Weights after ROUNDS passes, each over its share of the texts."""
-    weights = model.weights
+        slope = np.zeros(weights.size, np.float32)
+        np.add.at(slope, (row[:, None] * CLASSES + np.arange(CLASSES)).ravel(), miss.ravel())  # far faster than by whole rows
+        slope = slope.reshape(weights.shape)
+        seen += slope * slope
+        weights += RATE * slope / np.sqrt(seen + 1)
+
+
+def _forks(sizes: np.ndarray, classes: np.ndarray) -> Forks:
+    """The trees over leaves of these sizes, which lie by class."""
+    total = np.concatenate([[0.0], np.cumsum(sizes)])
+    low, high = np.searchsorted(classes, classes), np.searchsorted(classes, classes, "right")
+    odds, levels = np.zeros(len(sizes), np.float32), [np.zeros(len(sizes), np.int32)]
+    while (parted := high - low > 1).any():
+        fork = np.clip(np.searchsorted(total, (total[low] + total[high]) / 2), low + 1, high - 1)
+        at, start, end = fork[parted], low[parted], high[parted]
+        odds[at] = np.log((total[end] - total[at]) / (total[at] - total[start]))
+        levels.append(np.where(parted, fork, 0).astype(np.int32))
+        right = np.arange(len(sizes)) >= fork
+        low, high = np.where(parted & right, fork, low), np.where(parted & ~right, fork, high)
+    path = np.stack(levels, 1)
+    return Forks(np.concatenate([[0], np.cumsum((path > 0).sum(1))]), path[path > 0], odds)
+
+
+def _steps(leaf: np.ndarray, before: list[np.ndarray], forks: Forks) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+    """For each fork above each leaf: the leaf's row, whether it is on the right, the fork's odds and its features."""
+    sizes = forks.first[leaf + 1] - forks.first[leaf]
+    row = np.repeat(np.arange(len(leaf)), sizes)
+    fork = forks.path[np.arange(len(row)) + np.repeat(forks.first[leaf] - np.cumsum(sizes) + sizes, sizes)]
+    own = (fork.astype(np.uint64) + np.uint64(1)) * END
+    keys = (before[0], before[0] * np.uint64(3) + before[1] * np.uint64(5))
+    features = [((key[row] ^ own) * BEGIN >> np.uint64(64 - FORK_BITS)).astype(np.int64) for key in keys]
+    return row, leaf[row] >= fork, forks.odds[fork], features
+
+
+def _right(odds: np.ndarray, features: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
+    """The log odds that a token is on the right of a fork."""
+    return np.clip(odds + weights[features[0]] + weights[features[1]], -30, 30)
+
+
+def _log_leaves(leaf: np.ndarray, before: list[np.ndarray], forks: Forks, weights: np.ndarray) -> np.ndarray:
+    """log P(token) among the frequent tokens of its class."""
+    row, right, odds, features = _steps(leaf, before, forks)
+    odds = _right(odds, features, weights)
+    return -np.bincount(row, np.log(1 + np.exp(np.where(right, -odds, odds))), len(leaf))
+
+
+def _update_forks(weights: np.ndarray, seen: np.ndarray, leaf: np.ndarray, before: list[np.ndarray], forks: Forks) -> None:
+    """One gradient step on a batch of frequent tokens, scaled as in :func:`_update`."""
+    _, right, odds, features = _steps(leaf, before, forks)
+    miss = right - 1 / (1 + np.exp(-_right(odds, features, weights)))
+    for feature in features:
+        slope = np.bincount(feature, miss, len(weights)).astype(np.float32)
+        seen += slope * slope
+        weights += RATE * slope / np.sqrt(seen + 1)
+
+
+def _leaves(hashes: np.ndarray, model: Model) -> np.ndarray:
+    """The tokens' leaves, -1 for those that have none."""
+    slots = (hashes >> np.uint64(44)).astype(np.int64)
+    return np.where(model.slot_hash[slots] == hashes, model.slot_leaf[slots], -1)
+
+
+def _trained(docs: DataFrame, model: Model) -> Model:
+    """The model with weights after ROUNDS passes, each over its share of the texts."""
+    weights = np.concatenate([model.weights.ravel(), model.fork_weights])
+
+    def parted(weights: np.ndarray) -> dict[str, np.ndarray]:
+        return {"weights": weights[: ROWS * CLASSES].reshape(ROWS, CLASSES), "fork_weights": weights[ROWS * CLASSES :]}
+
     for turn in range(ROUNDS):
-        shared = docs.sparkSession.sparkContext.broadcast((weights, model.bias, model.singles))
+        shared = docs.sparkSession.sparkContext.broadcast((weights, model))
 
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            start, bias, singles = shared.value
+            start, model = shared.value
             own, seen, n = start.copy(), np.zeros_like(start), 0
+            (own_classes, own_forks), (seen_classes, seen_forks) = parted(own).values(), parted(seen).values()
             for batch in batches:
                 for piece in bytetext.pieces(batch.column("text")):
                     found = tokens(piece)
-                    rows, target = _features(_before(found)), _classes(found, singles)
+                    before, leaf = _before(found), _leaves(found.hash, model)
+                    rows, target = _features(before), _classes(found, model.singles)
                     for at in range(0, len(target), BATCH):
-                        _update(own, seen, bias, [row[at : at + BATCH] for row in rows], target[at : at + BATCH])
+                        _update(own_classes, seen_classes, model.bias, [row[at : at + BATCH] for row in rows], target[at : at + BATCH])
+                        frequent = at + np.flatnonzero(leaf[at : at + BATCH] >= 0)
+                        _update_forks(own_forks, seen_forks, leaf[frequent], [b[frequent] for b in before], model.forks)
                     n += len(target)
             if n:
                 parts = np.split((own - start) * np.float32(n), _SEGMENTS)
@@ -200,7 +267,7 @@ def _trained(docs: DataFrame, model: Model) -> np.ndarray:
         weights = weights.copy()
         for row in merged:  # the weights' size, whatever the corpus
             weights.reshape(_SEGMENTS, -1)[row.segment] += np.frombuffer(row.change, np.float32)
-    return weights
+    return model._replace(**parted(weights))
 
 
 def _counted(docs: DataFrame) -> DataFrame:
@@ -280,6 +347,9 @@ def learn(docs: DataFrame) -> tuple[Model, DataFrame, DataFrame]:
     discount = once / (once + 2 * twice)
     kept = _looked_up(hashes, slot_hash) & ~np.isin(hashes, hashes[top])
     taken = np.bincount(shared[kept] + SINGLES, count[kept] - discount, CLASSES)
+    leaves = np.flatnonzero(kept)[np.lexsort((hashes[kept], -count[kept], shared[kept]))]
+    slot_leaf = np.full(SLOTS, -1, np.int32)
+    slot_leaf[slots[leaves]] = np.arange(len(leaves))
     model = Model(
         n_tokens,
         n_distinct,
@@ -292,8 +362,11 @@ def learn(docs: DataFrame) -> tuple[Model, DataFrame, DataFrame]:
         1 - taken / np.maximum(class_tokens, 1),
         np.zeros((ROWS, CLASSES), np.float32),
         np.log((class_tokens + 0.5) / (n_tokens + 0.5 * CLASSES)).astype(np.float32),
+        slot_leaf,
+        _forks(count[leaves] - discount, shared[leaves]),
+        np.zeros(1 << FORK_BITS, np.float32),
     )
-    return model._replace(weights=_trained(docs, model)), counts, _ngrams(docs, model)
+    return _trained(docs, model), counts, _ngrams(docs, model)
 
 
 def score(docs: DataFrame, model: Model, counts: DataFrame, ngrams: DataFrame) -> DataFrame:
@@ -303,7 +376,6 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, ngrams: DataFrame) -
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared_model.value
-        size = np.maximum(model.class_tokens, 1)
         for batch in batches:
             for piece in bytetext.pieces(batch.column("text")):
                 found = tokens(piece)
@@ -321,9 +393,12 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, ngrams: DataFrame) -
                 ) / np.log(10)
                 frequent = _looked_up(found.hash, model.slot_hash)
                 count = model.slot_count[(found.hash[frequent] >> np.uint64(44)).astype(np.int64)]
-                own = target[frequent]
-                within = np.where(own < SINGLES, 1.0, (count - model.discount) / size[own])
                 doc = found.doc[frequent]
+                leaf = _leaves(found.hash, model)
+                for at in range(0, len(target), BATCH):
+                    own = at + np.flatnonzero(leaf[at : at + BATCH] >= 0)
+                    among = _log_leaves(leaf[own], [b[own] for b in before], model.forks, model.fork_weights)
+                    logs[own] += among / np.log(10) + np.log10(1 - model.open_share[target[own]])
                 spread = bytetext.mixed(np.arange(n, dtype=np.uint64) + found.hash[:1])  # matches nothing
                 yield pa.record_batch(
                     {
@@ -333,7 +408,7 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, ngrams: DataFrame) -
                         "n_tokens": np.bincount(found.doc, minlength=n),
                         "n_known": np.bincount(doc, minlength=n),
                         "base": np.bincount(doc, np.log10((count + 0.5) / base_total), n),
-                        "model": np.bincount(found.doc, logs, n) + np.bincount(doc, np.log10(within), n),
+                        "model": np.bincount(found.doc, logs, n),
                     }
                 )
                 rest = np.flatnonzero(~frequent)

@@ -337,6 +337,25 @@ def test_language_model_weighs_words_by_context_as_a_plain_count_does(spark):
         assert found[doc_id].score - by_class[doc_id].score == pytest.approx(gain, abs=1e-6)
 
 
+def test_language_model_weighs_frequent_words_by_context(spark):
+    def texts(n, first):  # 200 words of one class, each of which two others can follow
+        rng = random.Random(first)
+        for i in range(first, first + n):
+            word = rng.randrange(200)
+            yield i, " ".join(f"{(word := (7 * word + rng.randint(1, 2)) % 200)}ab" for _ in range(100))
+
+    learnt = spark.createDataFrame([*texts(400, 0)], "doc_id long, text string")
+    model, counts, ngrams = language_model.learn(learnt)
+    unseen = spark.createDataFrame([*texts(20, 1000)], "doc_id long, text string")
+    total = sum(r.score for r in language_model.score(unseen, model, counts, ngrams).collect())
+    assert total > 2020 * math.log10(1 / 50)  # by counts alone, each word has about one chance in 200
+
+    leaves = np.arange(len(model.forks.first) - 1)
+    before = [np.full(len(leaves), 77 + i, np.uint64) for i in range(2)]
+    shares = np.exp(language_model._log_leaves(leaves, before, model.forks, model.fork_weights))
+    assert len(leaves) > 150 and shares.sum() == pytest.approx(1)
+
+
 def test_language_model_grows_better_with_more_texts(spark):
     unseen = spark.createDataFrame([*_walks(50, 5000)], "doc_id long, text string")
     totals, sizes = [], []
